@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallybook.operators.messages import changes_from_messages
 from tallybook.operators.replay import issued_ids, replay_changes
-from tallybook.schema import CHAT_MESSAGES_SCHEMA, LEDGER_CHANGES_SCHEMA, LEDGER_COLUMNS
+from tallybook.schema import CHANGE_COLUMNS, CHAT_MESSAGES_SCHEMA, LEDGER_CHANGES_SCHEMA, LEDGER_COLUMNS
 from tallybook.session import fresh_folder
 from tallybook.sources.tables import ledger
 from tallybook.streaming.common import run_until_caught_up, table_stream
@@ -38,10 +38,11 @@ def stream_message_changes(spark: SparkSession, folder: str) -> DataFrame:
 class SnapshotStore:
     """Versioned ledger snapshots under one folder, with a commit log.
 
-    Version ``v`` lives in ``<root>/v=<v>/`` (``entries`` and ``retired``:
-    the ids removed so far, which may never come back). A version counts only
-    once ``<root>/commits`` lists it; rewriting a version after a failure
-    replaces it whole before it is committed.
+    Version ``v`` lives in ``<root>/v=<v>/``: ``entries``, and ``retired``,
+    the ids removed so far, which may never come back. ``<root>/changes``
+    keeps every change applied, by version. A version counts only once
+    ``<root>/commits`` lists it, with the highest ``seq`` applied; rewriting
+    a version after a failure replaces it whole before it is committed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -54,11 +55,16 @@ class SnapshotStore:
         except AnalysisException:
             return None
 
-    def latest_version(self) -> int | None:
+    def latest(self) -> tuple[int | None, int | None]:
+        """(latest committed version, highest seq applied so far)."""
         commits = self._commits()
         if commits is None:
-            return None
-        return commits.agg(F.max("version")).first()[0]
+            return None, None
+        row = commits.agg(F.max("version"), F.max("max_seq")).first()
+        return row[0], row[1]
+
+    def latest_version(self) -> int | None:
+        return self.latest()[0]
 
     def committed(self, version: int) -> bool:
         commits = self._commits()
@@ -70,13 +76,19 @@ class SnapshotStore:
     def retired(self, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/v={version}/retired")
 
-    def write(self, version: int, entries: DataFrame, retired: DataFrame) -> None:
+    def logged_changes(self, below_version: int) -> DataFrame:
+        log = self.spark.read.parquet(f"{self.root}/changes")
+        return log.where(F.col("version") < below_version).drop("version")
+
+    def write(self, version: int, entries: DataFrame, retired: DataFrame, changes: DataFrame | None, max_seq) -> None:
         base = f"{self.root}/v={version}"
         entries.write.mode("overwrite").parquet(f"{base}/entries")
         retired.write.mode("overwrite").parquet(f"{base}/retired")
-        self.spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(
-            f"{self.root}/commits"
-        )
+        if changes is not None:
+            changes.write.mode("overwrite").parquet(f"{self.root}/changes/version={version}")
+        self.spark.createDataFrame([(version, max_seq)], "version bigint, max_seq bigint").write.mode(
+            "append"
+        ).parquet(f"{self.root}/commits")
 
 
 def start_apply_changes(
@@ -89,22 +101,33 @@ def start_apply_changes(
 ):
     """Apply each micro-batch of the change log to the latest snapshot.
 
-    Changes must arrive in ``seq`` order across micro-batches; within one,
-    the replay orders them itself. Version 0 is the starting ledger.
+    Changes take effect in ``seq`` order whatever the micro-batch
+    boundaries: a batch that only holds newer changes is applied to the
+    latest snapshot; one that reaches back before changes already applied
+    makes the store replay its whole log from version 0. Version 0 is the
+    starting ledger.
     """
     if store.latest_version() is None:
-        store.write(0, start.select(*LEDGER_COLUMNS), spark.createDataFrame([], "entry_id bigint"))
+        store.write(0, start.select(*LEDGER_COLUMNS), spark.createDataFrame([], "entry_id bigint"), None, None)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if store.committed(version):
             return
-        current = store.latest_version()
-        entries = store.entries(current)
-        retired = store.retired(current)
-        nxt = replay_changes(entries, batch, retired)
-        gone = issued_ids(entries, batch).join(nxt.select("entry_id"), "entry_id", "left_anti")
-        store.write(version, nxt, retired.unionByName(gone).distinct())
+        current, applied = store.latest()
+        batch = batch.select(*CHANGE_COLUMNS)
+        low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+        if low is None:
+            return
+        if applied is None or low > applied:
+            entries, retired, log = store.entries(current), store.retired(current), batch
+        else:
+            entries, retired = store.entries(0), store.retired(0)
+            log = store.logged_changes(version).unionByName(batch)
+        nxt = replay_changes(entries, log, retired)
+        gone = issued_ids(entries, log).join(nxt.select("entry_id"), "entry_id", "left_anti")
+        top = high if applied is None else max(high, applied)
+        store.write(version, nxt, retired.unionByName(gone).distinct(), batch, top)
 
     writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     if available_now:
