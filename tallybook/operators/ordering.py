@@ -40,20 +40,17 @@ def quantile_bounds(
 ) -> list:
     """Split points that cut a numeric ``key`` into roughly equal buckets.
 
-    Runs one aggregation job; returns at most ``max_buckets - 1`` values, and
-    none when the data fits one bucket.
+    Counts the rows first; only when they exceed one bucket does a second
+    job take approximate quantiles, as many as there are buckets. Returns at
+    most ``max_buckets - 1`` values, and none when the data fits one bucket.
     """
-    fractions = [i / max_buckets for i in range(1, max_buckets)]
-    row = df.agg(
-        F.count(key).alias("n"), F.percentile_approx(key, fractions, 10_000).alias("q")
-    ).first()
-    n = row["n"] or 0
+    n = df.select(F.count(key)).first()[0] or 0
     buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
-    if buckets <= 1 or not row["q"]:
+    if buckets <= 1:
         return []
-    step = max_buckets / buckets
-    picked = {row["q"][int(round(j * step)) - 1] for j in range(1, buckets)}
-    return sorted(picked)
+    fractions = [j / buckets for j in range(1, buckets)]
+    q = df.select(F.percentile_approx(key, fractions, 10_000)).first()[0] or []
+    return sorted(set(q))
 
 
 def range_bucket(key: str, bounds: Sequence[int]) -> Column:
