@@ -86,6 +86,9 @@ def stack_depths(events: DataFrame, stored: DataFrame, rows_per_bucket: int = RO
     ev = ev.withColumn(
         "depth", F.col("n") + F.col("off") + F.col("p") - F.least(F.lit(0), F.col("n") + low)
     ).drop("p", "pm", "off", "low_before")
+    # The depths feed three branches below; store them once in the cluster's
+    # checkpoint folder instead of recomputing the scans in each branch.
+    ev = ev.checkpoint(eager=True)
 
     behind = Window.partitionBy(*block).orderBy(F.desc("seq")).rowsBetween(
         Window.unboundedPreceding, -1

@@ -17,7 +17,7 @@ def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     """New CSV export files in ``landing`` (searched recursively) as raw cells and file."""
     reader = (
         spark.readStream.schema(CELLS_SCHEMA)
-        .options(**{k: v for k, v in sheets.CSV_OPTIONS.items() if k != "quoteAll"})
+        .options(**sheets.READ_OPTIONS)
         .option("header", "false")
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", "true")

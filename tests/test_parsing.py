@@ -72,3 +72,27 @@ def test_prefix_commands(spark):
         8: ("set_category", 4295004148, None, None, "Groceries", None),
         11: ("append", None, Decimal("1000.0000"), "rent", "Uncategorized", "Expense"),
     }
+
+
+def test_sheet_csv_round_trip(spark):
+    import tempfile
+
+    from tallybook.schema import LEDGER_SCHEMA
+    from tallybook.sources.sheets import read_sheet_csv, sheet_export, write_sheet_csv
+
+    # Entries are made up for the test; their text has commas, quotes, padding and line breaks.
+    rows = [
+        (1, " pad ", Decimal("1500"), 'say "hi", ok', " Food", "Expense", dt.datetime(2025, 4, 16, 9, 5)),
+        (2, "u", None, "two\nlines", "", "Income", None),
+        (3, "u", Decimal("-2.5"), None, None, None, dt.datetime(2025, 1, 1)),
+    ]
+    ledger = spark.createDataFrame(rows, LEDGER_SCHEMA)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
+    export = sheet_export(ledger)
+    write_sheet_csv(export, out, files=2)
+    back = read_sheet_csv(spark, out).orderBy("export_file", "line_no").collect()
+    headers = [r for r in back if r.cell_user == "User"]
+    lines = [tuple(r)[2:] for r in back if r.cell_user != "User"]
+    want = [tuple(r)[1:] for r in export.orderBy("entry_id").collect()]
+    assert len(headers) == 2
+    assert lines == [tuple("" if v is None else v for v in w) for w in want]
