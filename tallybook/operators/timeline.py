@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.calendar import PERIODS, Period
 from tallybook.functions.money import (
-    zero,
     amount_or_zero,
     balance_status,
     report_money,
     type_or_expense,
+    zero,
 )
 from tallybook.schema import EXPENSE, INCOME
 
