@@ -7,9 +7,12 @@ and can be compared between runs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallybook.llm import quality
+from tallybook.llm import bpe, leaks, near_copies, personal_data, quality, repeated_windows, web_pages
 from tallybook.sources.tables import table_path
 
 
@@ -29,3 +32,47 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
         "base_failed",
         "kept",
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_copies.near_copies(_documents(spark, folder))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_data.find_personal_data(_documents(spark, folder))
+    counts = [
+        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{name}")
+        for k, name in enumerate(personal_data.KINDS)
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.label(F.col("base")), 256).alias("base_sha256"),
+        personal_data.label(F.array_sort(F.concat("base", "learned"))).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(table_path(folder, "pages"))
+    return web_pages.main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing passages repeated across documents leaves of every document."""
+    return repeated_windows.remove_repeats(_documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("text"), 256).alias("kept_sha256")
+    )
+
+
+def byte_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Encode every document with a byte-level vocabulary, and decode it again."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return bpe.digests(bpe.decode(bpe.encode(_documents(spark, folder), path), path))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    return leaks.find_leaks(_documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
