@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import bpe, leaks, near_copies, personal_data, quality, repeated_windows, web_pages
+from tallybook.llm import bpe, chat, leaks, near_copies, personal_data, quality, repeated_windows, token_store, web_pages
+from tallybook.session import fresh_folder
 from tallybook.sources.tables import table_path
 
 
@@ -76,3 +77,22 @@ def byte_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None)
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document."""
     return leaks.find_leaks(_documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest what can be read back from the result."""
+    return chat.read_back(chat.format_turns(turns))
+
+
+def stored_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Write every document's ids to binary files, and read them back by key."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = _documents(spark, folder)
+    store = fresh_folder(spark, "token-store")
+    shards = token_store.write_store(docs, path, store, end=2)
+    return token_store.read_store(docs, shards, store).select(
+        "doc_id",
+        "start",
+        (F.length("payload") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("payload").alias("ids_crc32"),
+    )
