@@ -43,13 +43,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = personal_data.find_personal_data(_documents(spark, folder))
-    counts = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{name}")
-        for k, name in enumerate(personal_data.KINDS)
-    ]
     return found.select(
         "doc_id",
-        *counts,
+        *[personal_data.count_of(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
         F.sha2(personal_data.label(F.col("base")), 256).alias("base_sha256"),
         personal_data.label(F.array_sort(F.concat("base", "learned"))).alias("spans"),
     )

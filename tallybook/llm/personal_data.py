@@ -39,7 +39,7 @@ def _accepts(kind: int, value: Column) -> Column:
     if kind == 1:
         return value.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")
     if kind == 2:
-        return F.length(_digits(value)).between(14, 19) & F.luhn_check(_digits(value))
+        return F.length(_digits(value)).between(14, 19) & F.call_function("luhn_check", _digits(value))
     if kind == 3:
         return F.length(_digits(value)).between(10, 15)
     return F.lit(True)
@@ -140,6 +140,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return tagged.join(learned, "row_key", "left").select("doc_id", "row_key", "base", F.coalesce("learned", none).alias("learned"))
 
 
+def count_of(kind: str) -> Column:
+    """How many base spans are of a kind."""
+    return F.size(F.filter("base", lambda s: s["kind"] == KINDS.index(kind))).cast("bigint")
+
+
 def label(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     names = F.array(*map(F.lit, [*KINDS, "id"]))

@@ -102,7 +102,7 @@ def merged_sketch(docs: DataFrame, cells: int) -> np.ndarray:
                 }
             )
 
-    def merge(key, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BLOCK, np.uint8)
         for batch in batches:
             for cells_of in batch.column("cells"):

@@ -66,7 +66,6 @@ class Page(HTMLParser):
         # Open elements: tag, whether dropped, whether in an article, first block, running hash.
         self.open: list[tuple[str, bool, bool, int, xxhash.xxh3_64]] = []
         self.hashes: set[int] = set()
-        self.has_article = False
         self.feed(html)
         self.close()
         while self.open:
@@ -99,7 +98,6 @@ class Page(HTMLParser):
             or "hidden" in named
             or (tag not in ("html", "body", *ARTICLE) and bool(MARKS.search(marked)))
         )
-        self.has_article |= inside and not drop
         self.open.append((tag, drop, inside, len(self.blocks) - 1, xxhash.xxh3_64(f"<{tag} {marked}>")))
 
     def handle_endtag(self, tag: str) -> None:
