@@ -37,7 +37,12 @@ def let(value: Column, use) -> Column:
 
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A string column as one UTF-8 byte array and the n + 1 offsets of its rows; null is empty."""
-    column = column.cast(pa.large_string()).fill_null("")
+    return flat_bytes(column.cast(pa.large_string()).cast(pa.large_binary()))
+
+
+def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A binary column as one byte array and the n + 1 offsets of its rows; null is empty."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()
@@ -93,6 +98,15 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def byte_terms(data: np.ndarray) -> np.ndarray:
+    """Summands of a rolling hash: a sum over a stretch, times ``step_back`` at its start, depends on its bytes only."""
+    return _BYTE_VALUES[data] * powers(_STEP, len(data))
+
+
+def step_back(n: int) -> np.ndarray:
+    return powers(_STEP_BACK, n)
+
+
 def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte starts and ends of all words, and the n + 1 offsets of each row's words among them."""
     if not len(data):
@@ -111,9 +125,9 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     """A 64-bit hash of every word, lower-casing A to Z first on request."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    values = _BYTE_VALUES[_LOWER[data] if lower else data]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers(_STEP, len(data)), dtype=np.uint64)])
-    return mix((sums[ends] - sums[starts]) * powers(_STEP_BACK, len(data))[starts])
+    terms = byte_terms(_LOWER[data] if lower else data)
+    sums = np.append(np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64))
+    return mix((sums[ends] - sums[starts]) * step_back(len(data))[starts])
 
 
 def run_hashes(hashes: np.ndarray, n: int, seed: int = 0) -> np.ndarray:

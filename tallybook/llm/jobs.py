@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import bpe, chat, leaks, near_copies, personal_data, quality, repeated_windows, token_store, web_pages
+from tallybook.llm import bpe, chat, leaks, near_copies, personal_data, quality, repeated_bytes, repeated_windows, token_store, web_pages
 from tallybook.session import fresh_folder
 from tallybook.sources.tables import table_path
 
@@ -64,6 +64,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing repeated 400-byte strings leaves of every document."""
+    return repeated_bytes.remove_repeats(_documents(spark, folder)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def byte_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document with a byte-level vocabulary, and decode it again."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

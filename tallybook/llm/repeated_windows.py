@@ -16,7 +16,7 @@ that outgrow it more windows reach the second pass; results stay the same.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -70,23 +70,23 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def merged_sketch(docs: DataFrame, cells: int) -> np.ndarray:
-    """Which cells at least two documents fall into: one row of bits per hash function."""
+def _document_anchors(batch: pa.RecordBatch) -> np.ndarray:
+    """The distinct anchors of every document: one that repeats itself counts once."""
+    data, at = C.flat_text(batch.column("text"))
+    starts, ends, first = C.words(data, at)
+    _, rows, anchor = anchors(C.word_hashes(data, starts, ends), first)
+    order = np.lexsort((anchor, rows))
+    rows, anchor = rows[order], anchor[order]
+    return anchor[np.append(True, (anchor[1:] != anchor[:-1]) | (rows[1:] != rows[:-1]))[: len(anchor)]]
+
+
+def merged_sketch(docs: DataFrame, cells: int, keys: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """Which cells at least two keys fall into: one row of bits per hash function."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[list[np.ndarray]] = [[] for _ in range(ROWS)]
         for batch in C.pieces(batches, "text"):
-            data, at = C.flat_text(batch.column("text"))
-            starts, ends, first = C.words(data, at)
-            _, rows, anchor = anchors(C.word_hashes(data, starts, ends), first)
-            if not len(anchor):
-                continue
-            new = np.append(True, (anchor[1:] != anchor[:-1]) | (rows[1:] != rows[:-1]))
-            rows, anchor = rows[new], anchor[new]
-            order = np.lexsort((anchor, rows))  # a document counts once, however often it repeats itself
-            rows, anchor = rows[order], anchor[order]
-            anchor = anchor[np.append(True, (anchor[1:] != anchor[:-1]) | (rows[1:] != rows[:-1]))]
-            for row, cell in enumerate(_cells(anchor, cells)):
+            for row, cell in enumerate(_cells(keys(batch), cells)):
                 found[row].append(cell.astype(np.uint32))
         for row, parts in enumerate(found):
             cell = np.sort(np.concatenate(parts)) if parts else np.zeros(0, np.uint32)
@@ -118,12 +118,23 @@ def merged_sketch(docs: DataFrame, cells: int) -> np.ndarray:
     return out.reshape(ROWS, -1)
 
 
+def sketch_size(keys: int) -> int:
+    """Cells for so many keys: a power of two, up to MAX_CELLS."""
+    return min(MAX_CELLS, max(BLOCK, 1 << (4 * keys).bit_length()))
+
+
+def estimated_often(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether a merged sketch has seen each key twice or more; never false for those it has."""
+    often = np.ones(len(keys), bool)
+    for row, cell in enumerate(_cells(keys, 8 * bits.shape[1])):
+        often &= (bits[row][cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 > 0
+    return often
+
+
 def _repeated(docs: DataFrame, total_words: int) -> DataFrame:
     """Windows estimated to repeat: (w1, w2, doc_id, at), ``at`` being the first word's position."""
-    cells = BLOCK
-    while cells < min(total_words, MAX_CELLS):
-        cells *= 2
-    bits = docs.sparkSession.sparkContext.broadcast(merged_sketch(docs, cells))
+    sketch = merged_sketch(docs, sketch_size(total_words // 4), _document_anchors)
+    bits = docs.sparkSession.sparkContext.broadcast(sketch)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in C.pieces(batches, "text"):
@@ -131,9 +142,7 @@ def _repeated(docs: DataFrame, total_words: int) -> DataFrame:
             starts, ends, first = C.words(data, at)
             hashes = C.word_hashes(data, starts, ends)
             start, rows, anchor = anchors(hashes, first)
-            often = np.ones(len(anchor), bool)
-            for row, cell in enumerate(_cells(anchor, cells)):
-                often &= (bits.value[row][cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 > 0
+            often = estimated_often(bits.value, anchor)
             start, rows = start[often], rows[often]
             hashed = [C.run_hashes(hashes, WINDOW, seed)[start] for seed in (1, 2)]
             ids = np.asarray(batch.column("doc_id").cast(pa.int64()))
