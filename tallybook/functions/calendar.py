@@ -112,6 +112,18 @@ def normalize_period(period: str | None) -> str:
     return "all"
 
 
+def timestamp_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` as stored: ``date_format`` would read the value in the session's zone."""
+    return F.substring(ts.cast("string"), 1, 19)
+
+
+def _clock_text(ts: Column) -> Column:
+    """Time of day such as ``09:05 PM``."""
+    hour = F.hour(ts)
+    shown = F.lpad(((hour + 11) % 12 + 1).cast("string"), 2, "0")
+    return F.concat(shown, F.lit(":"), F.lpad(F.minute(ts).cast("string"), 2, "0"), F.when(hour < 12, " AM").otherwise(" PM"))
+
+
 def calendar_fields(ts: Column) -> dict[str, Column]:
     """The calendar columns reports derive from an entry's timestamp."""
     day = F.to_date(ts)
@@ -121,9 +133,9 @@ def calendar_fields(ts: Column) -> dict[str, Column]:
         "month_end": F.last_day(day),
         "iso_week": F.weekofyear(day),
         "week_start": F.trunc(day, "week"),
-        "ts_text": F.date_format(ts, "yyyy-MM-dd HH:mm:ss"),
-        "month_text": F.date_format(ts, "yyyy-MM"),
-        "day_text": F.date_format(ts, "yyyy-MM-dd"),
-        "short_text": F.date_format(ts, "MM/dd"),
-        "long_text": F.date_format(ts, "MMM dd, yyyy 'at' hh:mm a"),
+        "ts_text": timestamp_text(ts),
+        "month_text": F.date_format(day, "yyyy-MM"),
+        "day_text": F.date_format(day, "yyyy-MM-dd"),
+        "short_text": F.date_format(day, "MM/dd"),
+        "long_text": F.concat(F.date_format(day, "MMM dd, yyyy"), F.lit(" at "), _clock_text(ts)),
     }

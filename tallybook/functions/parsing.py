@@ -35,9 +35,22 @@ def parse_amount(c: Column) -> Column:
     Accepts ``12``, ``-2.5``, ``1e3`` and padding; rejects currency signs,
     thousands separators, ``nan``, infinities and magnitudes of 10^14 or more
     (the cast overflows to null for those).
+
+    Expanding a number takes time and memory in proportion to its exponent, so
+    exponents that settle the result by themselves never reach the cast.
     """
     s = strip_space(c)
-    return F.when(s.rlike(AMOUNT_PATTERN), s.try_cast(MONEY))
+    power = F.regexp_extract(s, r"[eE]([+-]?\d+)\z", 1)
+    # Null where the exponent itself is beyond all bounds; its sign then decides.
+    size = F.coalesce(power.try_cast("int"), F.when(power.startswith("-"), -(1 << 30)).otherwise(1 << 30))
+    digits = F.length(s)
+    value = (
+        F.when(~s.rlike(r"\A[^eE]*[1-9]"), F.lit(0).cast(MONEY))
+        .when(power == "", s.try_cast(MONEY))
+        .when(size < -digits - 5, F.lit(0).cast(MONEY))
+        .when(size <= digits + 14, s.try_cast(MONEY))
+    )
+    return F.when(s.rlike(AMOUNT_PATTERN), value)
 
 
 def parse_date(c: Column) -> Column:

@@ -15,7 +15,7 @@ INCOME_MARK = "\N{MONEY BAG}"
 
 def day_or_unknown(ts: Column) -> Column:
     """The entry's day as yyyy-MM-dd, or 'Unknown date' when undated."""
-    return F.coalesce(F.date_format(ts, "yyyy-MM-dd"), F.lit("Unknown date"))
+    return F.coalesce(F.date_format(F.to_date(ts), "yyyy-MM-dd"), F.lit("Unknown date"))
 
 
 def statement_line(

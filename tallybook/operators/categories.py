@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallybook.operators.ordering import dense_position, quantile_bounds, range_bucket
+from tallybook.operators.ordering import dense_position
 from tallybook.schema import DEFAULT_CATEGORIES, UNCATEGORIZED
 
 SEARCH_LIMIT = 25
@@ -36,26 +36,14 @@ def distinct_categories(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _code_point_key(c: Column) -> Column:
-    """A number that never decreases as text goes up in code point order.
-
-    The first seven UTF-8 bytes read as a big-endian integer; UTF-8 byte
-    order equals code point order. Used only to cut the catalog into ranges.
-    """
-    raw = F.substring(F.rpad(F.hex(F.encode(c, "UTF-8")), 14, "0"), 1, 14)
-    return F.conv(raw, 16, 10).cast("bigint")
-
-
 def category_catalog(ledger: DataFrame) -> DataFrame:
     """Observed categories plus the eight defaults, distinct, ranked by code point."""
     spark = ledger.sparkSession
     cats = _observed(ledger).unionByName(_defaults(spark)).distinct()
-    keyed = cats.withColumn("_key", _code_point_key(F.col("category")))
-    # Texts sharing a 7-byte prefix tie on _key and land in one bucket, where
-    # the exact text order decides.
-    bounds = quantile_bounds(keyed, "_key")
-    bucketed = keyed.withColumn("_b", range_bucket("_key", bounds))
-    ranked = dense_position(bucketed, "category", bucket_by=["_b"], out="rank")
+    # Spark cuts the sorted texts into ranges of similar size; keeping the result
+    # makes both the counts and the numbering see the same ranges.
+    ranges = cats.repartitionByRange("category").withColumn("_b", F.spark_partition_id()).checkpoint(eager=True)
+    ranked = dense_position(ranges, "category", bucket_by=["_b"], out="rank")
     return ranked.select("category", "rank")
 
 

@@ -1,63 +1,27 @@
 """Dense 1-based positions over a sort key, without a single-partition sort.
 
 A global ``row_number()`` moves every row into one task. Here rows are cut
-into buckets that are contiguous ranges of the key, either given by the
-caller or taken from approximate quantiles; each bucket is counted, the
+into buckets that are contiguous ranges of the key; each bucket is counted, the
 counts are turned into offsets over a table of at most (groups x buckets)
 rows, and a row's position is its bucket's offset plus its row number inside
-the bucket. Buckets are global ranges, so a group that holds a third of all
-rows is still spread over every bucket, and no task sees more than about
-``rows_per_bucket`` rows.
+the bucket. Unique integer keys are cut at fixed widths, so a bucket never holds
+more than KEYS_PER_BUCKET rows however large the table is, and a group that
+holds a third of all rows is still spread over every bucket.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 1024
-ROWS_PER_BUCKET = 4_000_000
+KEYS_PER_BUCKET = 1 << 20
 
 
-def _bucket_of(key: Column, bounds: Sequence[int], lo: int, hi: int) -> Column:
-    """Number of ``bounds`` at or below ``key``, as a balanced comparison tree."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < F.lit(bounds[mid]), _bucket_of(key, bounds, lo, mid)).otherwise(
-        _bucket_of(key, bounds, mid + 1, hi)
-    )
-
-
-def quantile_bounds(
-    df: DataFrame,
-    key: str,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-) -> list:
-    """Split points that cut a numeric ``key`` into roughly equal buckets.
-
-    Counts the rows first; only when they exceed one bucket does a second
-    job take approximate quantiles, as many as there are buckets. Returns at
-    most ``max_buckets - 1`` values, and none when the data fits one bucket.
-    """
-    n = df.select(F.count(key)).first()[0] or 0
-    buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
-    if buckets <= 1:
-        return []
-    fractions = [j / buckets for j in range(1, buckets)]
-    q = df.select(F.percentile_approx(key, fractions, 10_000)).first()[0] or []
-    return sorted(set(q))
-
-
-def range_bucket(key: str, bounds: Sequence[int]) -> Column:
-    """The bucket index of ``key`` for split points ``bounds``."""
-    if not bounds:
-        return F.lit(0)
-    return _bucket_of(F.col(key), list(bounds), 0, len(bounds))
+def key_bucket(key: str, keys_per_bucket: int = KEYS_PER_BUCKET) -> Column:
+    """The number of the fixed-width range that an integer key falls into."""
+    return F.floor(F.col(key) / keys_per_bucket)
 
 
 def dense_position(
@@ -68,22 +32,21 @@ def dense_position(
     bucket_by: Sequence[str] | None = None,
     descending: bool = False,
     out: str = "position",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    keys_per_bucket: int = KEYS_PER_BUCKET,
 ) -> DataFrame:
     """Add ``out``: 1 + the number of rows of the same group that sort before.
 
     ``order_by`` must be unique within a group. ``bucket_by`` names columns
     whose values are contiguous ranges of the order (for example a file and a
-    block of its line numbers); without it, a single numeric ``order_by``
-    column is cut at approximate quantiles.
+    block of its line numbers); without it, a single integer ``order_by``
+    column is cut into ranges of ``keys_per_bucket`` values.
     """
     order = [order_by] if isinstance(order_by, str) else list(order_by)
     groups = list(group_by)
     if bucket_by is None:
         if len(order) != 1:
-            raise ValueError("quantile buckets need a single numeric order column")
-        bounds = quantile_bounds(df, order[0], rows_per_bucket)
-        df = df.withColumn("_bucket", range_bucket(order[0], bounds))
+            raise ValueError("fixed-width buckets need a single integer order column")
+        df = df.withColumn("_bucket", key_bucket(order[0], keys_per_bucket))
         buckets = ["_bucket"]
     else:
         buckets = list(bucket_by)

@@ -1,8 +1,8 @@
 """Replaying an ordered change log of appends, category edits and undos.
 
 Per user, the present entries form a stack ordered by entry id: an append
-pushes (ids are issued in rising order), an undo pops the largest id, and an
-undo on an empty stack does nothing. With ``d = +1`` for an append and ``-1``
+pushes (ids are normally issued in rising order), an undo pops the largest id,
+and an undo on an empty stack does nothing. With ``d = +1`` for an append and ``-1``
 for an undo, the stack depth after event i is
 
     D_i = S_i - min(0, min_{j <= i} S_j),   S_i = n + d_1 + ... + d_i,
@@ -16,6 +16,9 @@ Prefix sums and minima are computed in seq-range buckets: inside a
 at most one row per block. A user who sends a third of all changes is
 therefore spread over every bucket instead of one task.
 
+Where a user's ids did not arrive in rising order, the largest id need not be
+the latest. The few users concerned are replayed step by step with a heap.
+
 A surviving entry is present from its append to the end, so the category
 edits that reach it are exactly those sent after its append; the newest of
 them wins.
@@ -23,10 +26,13 @@ them wins.
 
 from __future__ import annotations
 
+import heapq
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.operators.ordering import ROWS_PER_BUCKET, dense_position, quantile_bounds, range_bucket
+from tallybook.operators.ordering import KEYS_PER_BUCKET, dense_position, key_bucket
 from tallybook.schema import CHANGE_COLUMNS, LEDGER_COLUMNS
 
 PAYLOAD = ["amount", "description", "category", "txn_type", "ts"]
@@ -60,14 +66,13 @@ def _stack_events(appends: DataFrame, changes: DataFrame) -> DataFrame:
     return pushes.unionByName(pops)
 
 
-def stack_depths(events: DataFrame, stored: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET):
+def stack_depths(events: DataFrame, stored: DataFrame, keys_per_bucket: int = KEYS_PER_BUCKET):
     """Depth after each event and whether a pushed entry survives.
 
     Returns (events with ``depth`` and ``survives``, per-user ``floor``: the
     lowest depth the user's stack reaches, stored entries included).
     """
-    bounds = quantile_bounds(events, "seq", rows_per_bucket)
-    ev = events.withColumn("b", range_bucket("seq", bounds))
+    ev = events.withColumn("b", key_bucket("seq", keys_per_bucket))
     block = ["user_id", "b"]
     ahead = Window.partitionBy(*block).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     ev = ev.withColumn("p", F.sum("d").over(ahead)).withColumn("pm", F.min("p").over(ahead))
@@ -108,24 +113,52 @@ def stack_depths(events: DataFrame, stored: DataFrame, rows_per_bucket: int = RO
     return ev, floors
 
 
-def replay_changes(
-    ledger: DataFrame,
-    changes: DataFrame,
-    retired: DataFrame | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-) -> DataFrame:
-    """The ledger left after applying ``changes`` in ``seq`` order.
+def out_of_order_users(appends: DataFrame, base: DataFrame, keys_per_bucket: int = KEYS_PER_BUCKET) -> DataFrame:
+    """Users with an append whose id is below one they had before."""
+    block = ["user_id", "b"]
+    inside = Window.partitionBy(*block).orderBy("seq")
+    blocks = (
+        appends.select("user_id", "seq", "entry_id", key_bucket("seq", keys_per_bucket).alias("b"))
+        .withColumn("falls", F.lag("entry_id").over(inside) > F.col("entry_id"))
+        .groupBy(*block)
+        .agg(F.max("falls").alias("falls"), F.min("entry_id").alias("low"), F.max("entry_id").alias("high"))
+    )
+    stored = base.groupBy("user_id").agg(F.max("entry_id").alias("top"))
+    before = Window.partitionBy("user_id").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("low") < F.greatest(F.max("high").over(before), F.col("top"))
+    checked = blocks.join(stored, "user_id", "left").withColumn("below", below)
+    return checked.where(F.coalesce("falls", F.lit(False)) | F.coalesce("below", F.lit(False))).select("user_id").distinct()
+
+
+def _heap_survivors(events: pd.DataFrame) -> pd.DataFrame:
+    """The ids of one user that are left after all events; stored entries have no seq."""
+    heap: list[int] = []
+    for push, entry_id in events.sort_values("seq", na_position="first")[["push", "entry_id"]].itertuples(index=False):
+        if push:
+            heapq.heappush(heap, -int(entry_id))
+        elif heap:
+            heapq.heappop(heap)
+    return pd.DataFrame({"entry_id": [-x for x in heap]}, dtype="int64")
+
+
+def _present_by_heap(base: DataFrame, appends: DataFrame, undos: DataFrame) -> DataFrame:
+    """Entries left at the end, for ids in any order."""
+    entries = base.withColumn("added_seq", F.lit(None).cast("bigint")).unionByName(
+        appends.select(*LEDGER_COLUMNS, F.col("seq").alias("added_seq"))
+    )
+    # An undo without an id of its own carries 0, which keeps the column whole.
+    events = entries.select("user_id", F.col("added_seq").alias("seq"), F.lit(True).alias("push"), "entry_id").unionByName(
+        undos.select("user_id", "seq", F.lit(False).alias("push"), F.lit(0).cast("bigint").alias("entry_id"))
+    )
+    left = events.groupBy("user_id").applyInPandas(_heap_survivors, "entry_id bigint")
+    return entries.join(left, "entry_id", "left_semi")
 
-    'append' adds the logged entry as is, unless its id is or ever was
-    present; 'set_category' changes an entry present at that moment; 'undo'
-    removes the user's present entry with the largest id, if any. Other ops
-    change nothing.
-    """
-    base = ledger.select(*LEDGER_COLUMNS)
-    appends = first_appends(changes, base, retired)
-    events = _stack_events(appends, changes)
+
+def _present_by_depth(base: DataFrame, appends: DataFrame, undos: DataFrame, keys_per_bucket: int) -> DataFrame:
+    """Entries left at the end, for users whose ids rise with ``seq``."""
+    events = _stack_events(appends, undos)
     stored = base.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    ev, floors = stack_depths(events, stored, rows_per_bucket)
+    ev, floors = stack_depths(events, stored, keys_per_bucket)
 
     # Stored entries: the user's (n - floor) highest ids are popped.
     popped = floors.where(F.col("floor") < F.col("n")).select(
@@ -134,7 +167,7 @@ def replay_changes(
     exposed = base.select("user_id", "entry_id").join(popped, "user_id", "left_semi")
     ranked = dense_position(
         exposed, "entry_id", group_by=["user_id"], descending=True, out="from_top",
-        rows_per_bucket=rows_per_bucket,
+        keys_per_bucket=keys_per_bucket,
     )
     gone = ranked.join(popped, "user_id").where(F.col("from_top") <= F.col("popped"))
     kept_stored = base.join(gone.select("entry_id"), "entry_id", "left_anti").withColumn(
@@ -143,7 +176,37 @@ def replay_changes(
     kept_new = ev.where((F.col("d") == 1) & F.col("survives")).select(
         *LEDGER_COLUMNS, F.col("seq").alias("added_seq")
     )
-    present = kept_stored.unionByName(kept_new)
+    return kept_stored.unionByName(kept_new)
+
+
+def rejected_appends(changes: DataFrame) -> DataFrame:
+    """Appends without an entry id, complete: nothing could address such an entry."""
+    return changes.where((F.col("op") == "append") & F.col("entry_id").isNull())
+
+
+def replay_changes(
+    ledger: DataFrame,
+    changes: DataFrame,
+    retired: DataFrame | None = None,
+    keys_per_bucket: int = KEYS_PER_BUCKET,
+) -> DataFrame:
+    """The ledger left after applying ``changes`` in ``seq`` order.
+
+    'append' adds the logged entry as is, unless its id is or ever was
+    present or is missing (see ``rejected_appends``); 'set_category' changes an
+    entry present at that moment; 'undo' removes the user's present entry with
+    the largest id, if any. Other ops change nothing.
+    """
+    base = ledger.select(*LEDGER_COLUMNS)
+    appends = first_appends(changes, base, retired)
+    undos = changes.where(F.col("op") == "undo")
+    odd = out_of_order_users(appends, base, keys_per_bucket).checkpoint(eager=True)
+    if odd.isEmpty():
+        present = _present_by_depth(base, appends, undos, keys_per_bucket)
+    else:
+        rest = [df.join(odd, "user_id", "left_anti") for df in (base, appends, undos)]
+        those = [df.join(odd, "user_id", "left_semi") for df in (base, appends, undos)]
+        present = _present_by_depth(*rest, keys_per_bucket).unionByName(_present_by_heap(*those))
 
     edits = changes.where((F.col("op") == "set_category") & F.col("entry_id").isNotNull()).select(
         "seq", "entry_id", F.col("category").alias("new_category")

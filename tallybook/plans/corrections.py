@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybook.operators import corrections as C
 from tallybook.operators import messages as M
+from tallybook.operators.replay import rejected_appends
 from tallybook.operators.replay import replay_changes as _replay
 from tallybook.plans.common import new_snapshot_path, read_snapshot, write_snapshot
 from tallybook.sources.tables import ledger, read_table
@@ -45,7 +46,7 @@ def correction_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the change log onto the stored ledger and write the result."""
+    """Replay the change log onto the stored ledger; write the result and the appends without an id."""
     base = ledger(spark, folder)
     changes = read_table(spark, folder, "ledger_changes")
     issued = base.select("entry_id").unionByName(
@@ -53,6 +54,7 @@ def replay_changes(spark: SparkSession, folder: str) -> DataFrame:
     ).agg(F.max("entry_id")).first()[0]
     path = new_snapshot_path(spark, "replayed")
     write_snapshot(_replay(base, changes), path, issued)
+    rejected_appends(changes).write.mode("errorifexists").parquet(f"{path}/rejected_appends")
     return read_snapshot(spark, path)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.operators.messages import changes_from_messages
-from tallybook.operators.replay import issued_ids, replay_changes
+from tallybook.operators.replay import issued_ids, rejected_appends, replay_changes
 from tallybook.schema import CHANGE_COLUMNS, CHAT_MESSAGES_SCHEMA, LEDGER_CHANGES_SCHEMA, LEDGER_COLUMNS
 from tallybook.session import fresh_folder
 from tallybook.sources.tables import ledger
@@ -40,7 +40,8 @@ class SnapshotStore:
 
     Version ``v`` lives in ``<root>/v=<v>/``: ``entries``, and ``retired``,
     the ids removed so far, which may never come back. ``<root>/changes``
-    keeps every change applied, by version. A version counts only once
+    keeps every change applied, by version, and ``<root>/rejected_appends`` those
+    that add no entry because they name none. A version counts only once
     ``<root>/commits`` lists it, with the highest ``seq`` applied; rewriting
     a version after a failure replaces it whole before it is committed.
     """
@@ -86,6 +87,7 @@ class SnapshotStore:
         retired.write.mode("overwrite").parquet(f"{base}/retired")
         if changes is not None:
             changes.write.mode("overwrite").parquet(f"{self.root}/changes/version={version}")
+            rejected_appends(changes).write.mode("overwrite").parquet(f"{self.root}/rejected_appends/version={version}")
         self.spark.createDataFrame([(version, max_seq)], "version bigint, max_seq bigint").write.mode(
             "append"
         ).parquet(f"{self.root}/commits")

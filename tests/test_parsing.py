@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallybook.functions.calendar import calendar_fields
 from tallybook.functions.money import amount_as_text, plain_amount
 from tallybook.functions.parsing import is_blank, parse_amount, parse_date
 from tallybook.operators.messages import changes_from_messages
@@ -19,10 +21,14 @@ from tallybook.operators.messages import changes_from_messages
         ("1e3", "1000.0000"), (" 12 ", "12.0000"), ("-2.5", "-2.5000"), ("0.004", "0.0040"),
         ("2.67505", "2.6751"), ("", None), ("abc", None), ("$5", None), ("1,200.00", None),
         ("nan", None), ("inf", None), ("1e+16", None), ("1.2.3", None), ("−5", None), (None, None),
+        ("0e50", "0.0000"), ("1e-99999999", "0.0000"), ("1e99999999", None), ("-3e-99999999999999", "0.0000"),
+        ("2e99999999999999", None), ("0.00000000000000000001e20", "1.0000"), ("99999999999999e0", "99999999999999.0000"),
     ],
 )
 def test_parse_amount(spark, text, expected):
+    start = time.monotonic()
     got = spark.createDataFrame([(text,)], "s string").select(parse_amount(F.col("s"))).first()[0]
+    assert time.monotonic() - start < 30
     assert got == (None if expected is None else Decimal(expected))
 
 
@@ -39,6 +45,23 @@ def test_parse_date(spark, text, expected):
     assert got == expected
 
 
+def test_date_texts_do_not_depend_on_the_session_zone(spark):
+    # 02:30 does not exist in New York on this day.
+    df = spark.createDataFrame([(dt.datetime(2025, 3, 9, 2, 30),), (dt.datetime(2025, 7, 1, 12, 5),)], "ts timestamp_ntz")
+    fields = calendar_fields(F.col("ts"))
+    names = ["ts_text", "month_text", "day_text", "short_text", "long_text"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert [tuple(r) for r in df.select(*[fields[n] for n in names]).collect()] == [
+                ("2025-03-09 02:30:00", "2025-03", "2025-03-09", "03/09", "Mar 09, 2025 at 02:30 AM"),
+                ("2025-07-01 12:05:00", "2025-07", "2025-07-01", "07/01", "Jul 01, 2025 at 12:05 PM"),
+            ]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_blank_is_unicode_white_space(spark):
     rows = [(None,), ("",), (" \t\n",), (" ",), ("​",), ("x",)]
     got = [r[0] for r in spark.createDataFrame(rows, "s string").select(is_blank(F.col("s"))).collect()]

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pandas as pd
 import pytest
 
-from tallybook.operators.replay import replay_changes
+from tallybook.operators.replay import rejected_appends, replay_changes
 from tallybook.schema import LEDGER_CHANGES_SCHEMA, LEDGER_SCHEMA
 from tallybook.sources.tables import read_table
 from tests.conftest import bag
@@ -62,17 +62,29 @@ def test_stack_edge_cases(spark):
     rows = [(s, op, u, e, Decimal(1) if op == "append" else None, "d" if op == "append" else None,
              f"cat{s}", "Expense" if op == "append" else None, t) for s, op, u, e in log]
     changes = spark.createDataFrame(rows, LEDGER_CHANGES_SCHEMA)
-    got = replay_changes(ledger, changes, rows_per_bucket=3)
+    got = replay_changes(ledger, changes, keys_per_bucket=3)
     want = model(ledger.toPandas(), changes.toPandas())
     assert bag(got.collect()) == bag(_norm(want))
     assert {r.entry_id for r in got.collect()} == {3, 6, 7}
 
 
+def test_undo_removes_the_largest_id_when_ids_arrive_out_of_order(spark):
+    t = dt.datetime(2025, 1, 1)
+    ledger = spark.createDataFrame(
+        [(1, "a", Decimal(1), "x", "A", "Expense", t), (5, "a", Decimal(2), "y", "B", "Expense", t),
+         (7, "b", Decimal(2), "y", "B", "Expense", t)], LEDGER_SCHEMA)
+    log = [(10, "append", "a", 3), (11, "undo", "a", None), (12, "append", "b", 9), (13, "append", "b", 8),
+           (14, "undo", "b", None), (15, "append", "c", 20), (16, "undo", "c", None), (17, "append", "b", None)]
+    changes = spark.createDataFrame([(s, op, u, e, None, None, None, None, t) for s, op, u, e in log], LEDGER_CHANGES_SCHEMA)
+    assert {r.entry_id for r in replay_changes(ledger, changes).collect()} == {1, 3, 7, 8}
+    assert [r.seq for r in rejected_appends(changes).collect()] == [17]
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_replay_matches_model_on_tables(spark, data_dir, folder):
     base = os.path.join(data_dir, folder)
     ledger = read_table(spark, base, "ledger_entries")
     changes = read_table(spark, base, "ledger_changes")
-    got = replay_changes(ledger, changes, rows_per_bucket=500)
+    got = replay_changes(ledger, changes, keys_per_bucket=500)
     want = model(ledger.toPandas(), changes.toPandas())
     assert bag(got.collect()) == bag(_norm(want))

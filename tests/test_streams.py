@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallybook.operators import entries as E
@@ -12,7 +14,7 @@ from tallybook.schema import ENTRY_REQUESTS_SCHEMA, LEDGER_CHANGES_SCHEMA
 from tallybook.operators.replay import replay_changes
 from tallybook.sources.tables import read_table
 from tallybook.streaming import requests as R
-from tallybook.streaming.changes import SnapshotStore, start_apply_changes
+from tallybook.streaming.changes import SnapshotStore, start_apply_changes, stream_apply_changes, stream_message_changes
 from tallybook.streaming.common import folder_stream, read_latest, run_until_caught_up, start_update_log
 from tests.conftest import bag
 
@@ -61,6 +63,20 @@ def test_running_totals_restart(spark, sf_small):
     assert bag(got.select("user_id", "day", "income", "expense").collect()) == bag(want.collect())
 
 
+@pytest.mark.parametrize("job", [
+    R.stream_ingest, R.stream_balance, R.stream_daily_totals, R.stream_category_totals, R.stream_history,
+    stream_message_changes, stream_apply_changes,
+])
+def test_tables_of_several_files_stream_like_single_files(spark, data_dir, job):
+    single = os.path.join(data_dir, "sf0.001")
+    split = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for table in ("ledger_entries", "entry_requests", "ledger_changes", "chat_messages"):
+        read_table(spark, single, table).repartition(3).write.parquet(f"{split}/{table}.parquet")
+    assert bag(job(spark, split).collect()) == bag(job(spark, single).collect())
+    with pytest.raises(AnalysisException):
+        job(spark, f"{split}/nowhere")
+
+
 def test_change_stream_equals_batch_replay(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
