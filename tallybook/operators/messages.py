@@ -13,7 +13,7 @@ Anything else, an unclosed quote included, is chatter and yields nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.parsing import parse_amount, strip_space
@@ -68,15 +68,15 @@ def changes_from_messages(messages: DataFrame) -> DataFrame:
     return entries.unionByName(edits).select(*CHANGE_ROW)
 
 
-def message_ingest(ledger: DataFrame, messages: DataFrame) -> DataFrame:
+def message_ingest(ledger: DataFrame, messages: DataFrame, issued: Column | None = None) -> DataFrame:
     """The ledger after applying the prefix commands found in ``messages``.
 
-    New entries get ids after the ledger's highest, in message order; each
+    New entries get ids after the highest ``issued`` (by default the ledger's), in message order; each
     category edit applies if its entry exists when the edit arrives.
     """
     changes = changes_from_messages(messages)
     appends = number_new_entries(
-        changes.where(F.col("op") == "append").drop("entry_id"), max_entry_id(ledger)
+        changes.where(F.col("op") == "append").drop("entry_id"), max_entry_id(ledger) if issued is None else issued
     )
     log = appends.select(*CHANGE_COLUMNS).unionByName(
         changes.where(F.col("op") == "set_category").select(*CHANGE_COLUMNS)

@@ -9,7 +9,7 @@ from tallybook.operators import corrections as C
 from tallybook.operators import messages as M
 from tallybook.operators.replay import rejected_appends
 from tallybook.operators.replay import replay_changes as _replay
-from tallybook.plans.common import new_snapshot_path, read_snapshot, write_snapshot
+from tallybook.plans.common import new_snapshot_path, read_high_water, read_snapshot, write_snapshot
 from tallybook.sources.tables import ledger, read_table
 
 
@@ -62,9 +62,23 @@ def changes_from_messages(spark: SparkSession, folder: str) -> DataFrame:
     return M.changes_from_messages(read_table(spark, folder, "chat_messages"))
 
 
+def apply_messages(spark: SparkSession, messages: DataFrame, path: str, previous: str | None = None, start: DataFrame | None = None) -> None:
+    """Apply chat commands to the ``previous`` snapshot, or to a ``start`` ledger, and write a new one.
+
+    A snapshot lists the messages applied so far, so none is applied twice, and
+    new entries continue from the highest id it ever issued.
+    """
+    base = read_snapshot(spark, previous) if previous else start
+    issued = read_high_water(spark, previous) if previous else last_issued(base)
+    done = spark.read.parquet(f"{previous}/applied_messages") if previous else None
+    fresh = messages.join(done, "seq", "left_anti") if previous else messages
+    applied = fresh.select("seq").unionByName(done) if previous else fresh.select("seq")
+    applied.write.mode("errorifexists").parquet(f"{path}/applied_messages")
+    write_snapshot(M.message_ingest(base, fresh, F.lit(issued)), path, issued)
+
+
 def message_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Apply chat prefix commands to the stored ledger and write the result."""
-    base = ledger(spark, folder)
     path = new_snapshot_path(spark, "messages")
-    write_snapshot(M.message_ingest(base, read_table(spark, folder, "chat_messages")), path)
+    apply_messages(spark, read_table(spark, folder, "chat_messages"), path, start=ledger(spark, folder))
     return read_snapshot(spark, path)

@@ -7,6 +7,7 @@ reads only what a job asks for and a source with wider types still fits.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +39,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet dataset, or None if nothing was written there yet; other failures are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def ledger(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ledger_entries")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from tallybook.operators.messages import changes_from_messages
 from tallybook.operators.replay import issued_ids, rejected_appends, replay_changes
 from tallybook.schema import CHANGE_COLUMNS, CHAT_MESSAGES_SCHEMA, LEDGER_CHANGES_SCHEMA, LEDGER_COLUMNS
 from tallybook.session import fresh_folder
-from tallybook.sources.tables import ledger
+from tallybook.sources.tables import ledger, read_if_present
 from tallybook.streaming.common import run_until_caught_up, table_stream
 
 
@@ -51,10 +50,7 @@ class SnapshotStore:
         self.root = root.rstrip("/")
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/commits")
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, f"{self.root}/commits")
 
     def latest(self) -> tuple[int | None, int | None]:
         """(latest committed version, highest seq applied so far)."""

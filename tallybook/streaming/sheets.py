@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.schema import LEDGER_COLUMNS, SHEET_CELLS
 from tallybook.sources import sheets
+from tallybook.sources.tables import read_if_present
 from tallybook.streaming.common import run_until_caught_up
 
 CELLS_SCHEMA = ", ".join(f"`{c}` string" for c in SHEET_CELLS)
@@ -44,13 +44,13 @@ def _numbered_lines(batch: DataFrame) -> DataFrame:
     )
 
 
-def _high_water(spark: SparkSession, store: str) -> tuple[int, set[int]]:
-    try:
-        commits = spark.read.parquet(f"{store}/commits")
-    except AnalysisException:
-        return 0, set()
-    rows = commits.collect()
-    return max((r["high_water"] for r in rows), default=0), {r["batch_id"] for r in rows}
+def _progress(spark: SparkSession, store: str, batch_id: int) -> tuple[int, bool]:
+    """The highest id committed so far, and whether a batch is committed."""
+    commits = read_if_present(spark, f"{store}/commits")
+    if commits is None:
+        return 0, False
+    top, done = commits.agg(F.max("high_water"), F.max(F.col("batch_id") == batch_id)).first()
+    return top or 0, bool(done)
 
 
 def start_sheet_ingest(
@@ -65,8 +65,8 @@ def start_sheet_ingest(
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        top, done = _high_water(spark, store)
-        if batch_id in done:
+        top, done = _progress(spark, store, batch_id)
+        if done:
             return
         typed = sheets.sheet_ingest(_numbered_lines(batch), first_id=top + 1)
         path = f"{store}/ledger/batch_id={batch_id}"
