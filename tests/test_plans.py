@@ -3,6 +3,7 @@ reports stay inside the JVM, and the ledger is scanned with only the needed colu
 
 from __future__ import annotations
 
+from tallybook.plans import ingest as I
 from tallybook.plans import ledger as L
 from tallybook.plans import reports as R
 
@@ -31,3 +32,12 @@ def test_reports_have_no_python_and_prune_columns(spark, sf_small):
 def test_user_filter_is_pushed_to_scan(spark, sf_small):
     p = plan(L.filter_user(spark, sf_small))
     assert "EqualTo(user_id,saltmarsh_otter)" in p
+
+
+def test_layered_reports_scan_the_ledger_once(spark, sf_small):
+    for job in (R.summary, R.expense_report):
+        assert plan(job(spark, sf_small)).count("FileScan") == 1, job.__name__
+
+
+def test_entry_lines_need_no_shuffle(spark, sf_small):
+    assert "Exchange" not in plan(I.ledger_scan(spark, sf_small))
