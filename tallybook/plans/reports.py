@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.calendar import Period
 from tallybook.functions.money import report_money
 from tallybook.operators import reports as R
-from tallybook.operators import timeline, users
+from tallybook.operators import history, timeline, users
 from tallybook.operators.clean import fill_defaults
 from tallybook.plans.common import DEFAULT_AS_OF
 from tallybook.schema import EXPENSE, INCOME
@@ -35,10 +35,10 @@ def total(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return R.total(_cube(spark, folder, as_of))
 
 
-def total_strict_week(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def strict_week_totals(ledger_df: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Totals for the Monday-to-Sunday week of ``as_of`` only, per type choice."""
     p = Period.at(as_of)
-    rows = fill_defaults(ledger(spark, folder)).where(p.in_strict_week(F.col("ts")))
+    rows = fill_defaults(ledger_df).where(p.in_strict_week(F.col("ts")))
     options = F.array_compact(
         F.array(F.lit("All"), F.when(F.col("txn_type").isin(EXPENSE, INCOME), F.col("txn_type")))
     )
@@ -49,6 +49,11 @@ def total_strict_week(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
     )
 
 
+def total_strict_week(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Totals for the current Monday-to-Sunday week of the stored ledger."""
+    return strict_week_totals(ledger(spark, folder), as_of)
+
+
 def category_totals(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """All-time sum and count per user, type and category."""
     return R.category_totals(_cube(spark, folder, as_of))
@@ -127,6 +132,10 @@ def refresh_reports(spark: SparkSession, ledger_df: DataFrame, out: str, as_of=D
         "running_balance": timeline.running_balance(ledger_df),
         "monthly_balances": timeline.monthly_balances(ledger_df),
         "user_dashboard": users.user_dashboard(ledger_df, as_of),
+        "daily_totals": timeline.daily_totals(ledger_df),
+        "history": history.history(ledger_df, 5, "All"),
+        "history_income": history.history(ledger_df, 10, "Income").drop("txn_type"),
+        "total_strict_week": strict_week_totals(ledger_df, as_of),
     }
     for name, df in others.items():
         path = f"{out}/{name}"
