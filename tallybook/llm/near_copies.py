@@ -11,7 +11,9 @@ coordinates are candidates, and full sets confirm them.
   values first. Values shared by very many unrelated texts are hardly posted.
 * Skip: lists are first read in sorted order, linking neighbours only. Then
   lists whose members are already connected are skipped, and in the others
-  only members outside the largest component are compared with the rest.
+  only members outside the largest component are compared with the rest. So are
+  texts with too many shingles of their own: what no other text in the lists
+  has bounds the similarity to all of them.
 
 A group of near copies thus costs about as many comparisons as it has members.
 A pair at the similarity limit of 0.85 is missed with a probability of about 2
@@ -109,6 +111,11 @@ def _matches(x: str, y: str) -> Column:
     return F.size(F.filter(F.zip_with(x, y, lambda p, q: p == q), lambda same: same))
 
 
+def _linked(x: str, y: str, percent: int) -> Column:
+    """Whether two full shingle sets overlap enough."""
+    return (100 + percent) * F.size(F.array_intersect(x, y)) >= percent * (F.size(x) + F.size(y))
+
+
 def _posts(sets: DataFrame) -> DataFrame:
     """Post every set under its PREFIX rarest coordinate values: (i, v, doc, tail)."""
     coordinates = sets.select("doc", F.posexplode("signature").alias("i", "v"))
@@ -130,16 +137,52 @@ def _posts(sets: DataFrame) -> DataFrame:
     )
 
 
+def _shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The full shingle sets of the documents named in ``wanted``: (doc_id, shingles)."""
+    schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))])
+    return docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_sets, schema)
+
+
+def _mixed(lists: DataFrame, found: DataFrame) -> DataFrame:
+    """The lists whose members are not all connected, with each member's component and the largest one."""
+    placed = lists.join(found, lists["doc"] == found["node"], "left").withColumn("component", F.coalesce("component", "doc"))
+    largest = (
+        placed.groupBy("i", "v", "component")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("i", "v")
+        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
+        .filter("parts > 1")
+    )
+    return placed.drop("node").join(largest.drop("parts"), ["i", "v"])
+
+
+def _comparable(mixed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Add ``own``, the shingles that no other text in the lists has; drop texts that it sets apart.
+
+    With k of n shingles its own, a text shares at most n - k with a text of m
+    shingles, and together they have at least m + k.
+    """
+    sets = _shingles(docs, mixed.select(F.col("doc").alias("doc_id")).distinct())
+    single = (
+        sets.select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("n"))
+        .filter("n = 1")
+    )
+    own = single.groupBy("doc").agg(F.count(F.lit(1)).alias("own"))
+    smallest = mixed.groupBy("i", "v").agg(F.min("n_shingles").alias("smallest"))
+    known = mixed.join(own, "doc", "left").join(smallest, ["i", "v"]).withColumn("own", F.coalesce("own", F.lit(0)))
+    shared = F.col("n_shingles") - F.col("own")
+    return known.filter(100 * shared >= percent * (F.greatest("smallest", shared) + F.col("own"))).drop("smallest")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets overlap enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    shingles = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))])
-    sets = docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_sets, shingles)
+    sets = _shingles(docs, wanted)
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    enough = (100 + percent) * common >= percent * (F.size("x") + F.size("y"))
-    return pairs.select("a", "b").join(left, "a").join(right, "b").filter(enough).select("a", "b")
+    return pairs.select("a", "b").join(left, "a").join(right, "b").filter(_linked("x", "y", percent)).select("a", "b")
 
 
 def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -181,34 +224,35 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     links = C.stored(_confirmed(tested, docs, percent), "links")
     found = components(links)
 
-    # Lists that still hold several components: compare what is outside the largest with all others.
-    placed = posts.join(found, posts["doc"] == found["node"], "left").select(
-        "i", "v", "doc", F.coalesce("component", "doc").alias("component")
-    )
-    largest = (
-        placed.groupBy("i", "v", "component")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("i", "v")
-        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
-        .filter("parts > 1")
-        .drop("parts")
-    )
-    mixed = C.stored(placed.join(largest, ["i", "v"]).join(sized, "doc"), "mixed-lists")
-    few = mixed.filter("component <> main").select("i", "v", *[F.col(c).alias(f"{c}1") for c in ("doc", "component", "n_shingles", "signature")])
+    # What is left are lists with several components. Most of their texts are edits of one
+    # original, which shows in having the fewest shingles of its own: compare with that first.
+    lists = C.stored(_mixed(posts.drop("tail").join(sized.drop("signature"), "doc"), found), "mixed-lists")
+    lists = C.stored(_comparable(lists, docs, percent).drop("component", "main"), "comparable")
+    centres = lists.groupBy("i", "v").agg(F.min_by("doc", F.struct("own", "doc")).alias("centre"))
+    spokes = lists.join(centres, ["i", "v"]).filter("doc <> centre")
+    spokes = likely(spokes.select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct())
+    spokes = C.stored(spokes.select("a", "b").join(tested, ["a", "b"], "left_anti"), "spokes")
+    joined = found.select(F.col("component").alias("a"), F.col("node").alias("b"))
+    found = components(joined.union(_confirmed(spokes, docs, percent)))
+
+    # In each list, compare what is outside the largest component with all others. The
+    # full sets travel along, so that only links leave the join.
+    mixed = C.stored(_mixed(lists, found), "still-mixed")
+    full = _shingles(docs, mixed.select(F.col("doc").alias("doc_id")).distinct()).withColumnRenamed("doc_id", "doc")
+    mixed = C.stored(mixed.join(sized.select("doc", "signature"), "doc").join(full, "doc"), "full-sets")
+    renamed = [F.col(c).alias(f"{c}1") for c in ("doc", "component", "n_shingles", "own", "signature", "shingles")]
+    few = mixed.filter("component <> main").select("i", "v", *renamed)
     across = (
         (F.col("component") != F.col("component1"))
         & ((F.col("component") == F.col("main")) | (F.col("doc") < F.col("doc1")))
         & (100 * F.least("n_shingles", "n_shingles1") >= percent * F.greatest("n_shingles", "n_shingles1"))
+        & (100 * (F.col("n_shingles") - F.col("own")) >= percent * (F.col("n_shingles1") + F.col("own")))
+        & (100 * (F.col("n_shingles1") - F.col("own1")) >= percent * (F.col("n_shingles") + F.col("own1")))
         & (_matches("signature", "signature1") >= MATCHES)
+        & _linked("shingles", "shingles1", percent)
     )
-    rest = (
-        mixed.alias("m")
-        .join(few.alias("f"), (F.col("m.i") == F.col("f.i")) & (F.col("m.v") == F.col("f.v")) & across)
-        .select(F.least("doc", "doc1").alias("a"), F.greatest("doc", "doc1").alias("b"))
-        .distinct()
-        .join(tested, ["a", "b"], "left_anti")
-    )
-    more = _confirmed(C.stored(rest, "rest"), docs, percent)
+    more = mixed.alias("m").join(few.alias("f"), (F.col("m.i") == F.col("f.i")) & (F.col("m.v") == F.col("f.v")) & across)
+    more = more.select(F.least("doc", "doc1").alias("a"), F.greatest("doc", "doc1").alias("b"))
     groups = components(found.select(F.col("component").alias("a"), F.col("node").alias("b")).union(more))
 
     named = classes.join(groups, classes["doc"] == groups["node"], "left").select(
