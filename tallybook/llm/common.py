@@ -17,7 +17,7 @@ WORD_BREAK = r"[\x20\x09-\x0D]+"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 
 # Texts are handled in pieces of about this many bytes, which bounds a task's memory.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

@@ -32,7 +32,7 @@ from tallybook.llm.repeated_windows import estimated_often, merged_sketch, sketc
 LENGTH = 400
 PIECE = 64
 REACH = LENGTH - PIECE  # an anchor begins at most so far inside its string
-CHUNK_ROWS = 1 << 14
+CHUNK_ROWS = 1 << 12
 
 SUFFIXES = "anchor bigint, row_key bigint, start int, lead binary, follow binary"
 SPANS = "row_key bigint, first int, last int"
@@ -69,14 +69,11 @@ def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)])
 
 
-def _matrix(column: pa.Array, width: int, backwards: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Byte strings as rows of a matrix, and their lengths."""
-    data, at = C.flat_bytes(column)
-    lengths = np.diff(at)
-    out = np.zeros((len(lengths), width), np.uint8)
-    row, place = np.repeat(np.arange(len(lengths)), lengths), C.spread(np.zeros_like(lengths), lengths)
-    out[row, np.repeat(lengths, lengths) - 1 - place if backwards else place] = data
-    return out, lengths
+def _matrix(column: pa.Array, width: int, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Byte strings as rows of a matrix, read backwards with a ``step`` of -1, and their lengths."""
+    rows = column.to_pylist()
+    data = b"".join(x[::step].ljust(width, b"\0") for x in rows)
+    return np.frombuffer(data, np.uint8).reshape(len(rows), width), np.array([len(x) for x in rows], np.int64)
 
 
 def repeats(anchor: np.ndarray, lead: pa.Array, follow: pa.Array) -> np.ndarray:
@@ -86,7 +83,7 @@ def repeats(anchor: np.ndarray, lead: pa.Array, follow: pa.Array) -> np.ndarray:
     suffix and a column for each distance from 0 to REACH.
     """
     after, size = _matrix(follow, LENGTH)
-    before, reach = _matrix(lead, REACH, backwards=True)
+    before, reach = _matrix(lead, REACH, -1)
     n = len(anchor)
     differ = after[1:] != after[:-1]
     common = np.where(differ.any(1), differ.argmax(1), LENGTH)
