@@ -8,7 +8,7 @@ Most windows occur once, so two passes avoid grouping them all:
    neighbouring windows mostly share one, which leaves about a fifth to count.
    A sketch never underestimates, so no repeated window is lost.
 2. Only windows whose anchor is estimated to occur in two documents or more are
-   grouped exactly, by 128-bit hashes.
+   grouped exactly, by 96-bit hashes.
 
 The merged sketch has a fixed greatest size, so tasks can hold it. On corpora
 that outgrow it more windows reach the second pass; results stay the same.
@@ -149,13 +149,13 @@ def _repeated(docs: DataFrame, total_words: int) -> DataFrame:
             yield pa.record_batch(
                 {
                     "w1": pa.array(hashed[0].view(np.int64)),
-                    "w2": pa.array(hashed[1].view(np.int64)),
+                    "w2": pa.array((hashed[1] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                     "doc_id": pa.array(ids[rows], pa.int64()),
                     "at": pa.array(start - first[rows], pa.int32()),
                 }
             )
 
-    return docs.select("doc_id", "text").mapInArrow(windows, "w1 bigint, w2 bigint, doc_id bigint, at int")
+    return docs.select("doc_id", "text").mapInArrow(windows, "w1 bigint, w2 int, doc_id bigint, at int")
 
 
 def _without_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +209,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     total = long.agg(F.sum("n_words")).first()[0] or 0
 
     single = docs.join(copies, "doc_id", "left_anti").filter("doc_id is not null")
-    found = C.stored(_repeated(single, total), "windows")
+    found = _repeated(single, total)
     origin = found.groupBy("w1", "w2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
     later = found.join(origin.drop("last"), ["w1", "w2"]).filter("doc_id > first")
     spots = later.groupBy("doc_id").agg(F.collect_list("at").alias("found"))
