@@ -1,13 +1,12 @@
 """Main text of web pages, without what a site repeats around it.
 
 A page is parsed into text blocks, each with the chain of elements it stands
-in. Two kinds of elements are dropped: those whose tag, role or class says that
-they are not article text, and those outside the article that the site repeats.
-For the latter the subtree of every element is hashed, Spark counts on how many
-pages of a host each hash occurs, and frequent ones are deleted everywhere.
+in. The subtree of every block element is hashed, Spark counts on how many
+different pages of a host each hash occurs, and frequent ones are deleted
+everywhere, inside articles too. Elements whose tag, role or class says that
+they are not article text are dropped even where they occur once.
 
-Where a page marks its article, repetition inside it is content (quotations,
-standing phrases) and stays.
+Inside an article, short texts, headings and quotations may recur and stay.
 """
 
 from __future__ import annotations
@@ -42,6 +41,11 @@ MARKS = re.compile(
     re.IGNORECASE,
 )
 ARTICLE = {"article", "main"}
+NEVER_SHOWN = {"head", "title", "script", "style", "template"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Text in these may recur in articles.
+STANDING = {*HEADINGS, "blockquote", "q", "pre", "code"}
+SHORT = 20  # characters; an article may repeat texts under this length
 # Opening one of these ends an open paragraph.
 ENDS_P = {
     "address", "article", "aside", "blockquote", "center", "details", "div", "dl", "fieldset", "figcaption", "figure",
@@ -56,16 +60,37 @@ SIBLINGS = {
 SCOPES = {"ul", "ol", "dl", "table", "article", "main", "body", "div", "section", "nav", "footer", "aside"}
 
 
+class Element:
+    """An open element."""
+
+    __slots__ = ("digest", "drop", "first", "inside", "length", "standing", "tag")
+
+    def __init__(self, tag: str, name: str, above: Element | None, drop: bool, first: int):
+        self.tag = tag
+        self.digest = xxhash.xxh3_64(name)
+        self.drop = drop
+        self.first = first  # block
+        self.inside = above is not None and (above.inside or above.tag in ARTICLE)
+        self.standing = tag in STANDING or (above is not None and above.standing)
+        self.length = 0  # of the text that is not standing
+
+
 class Page(HTMLParser):
-    """Text blocks of one page in order, and a hash of every repeated-content candidate."""
+    """Text blocks of one page in order, and a hash of every block element.
+
+    ``hashes`` has an element's hash, the hash of what holds it, and whether
+    that is an article: the outermost one around it, or else the page. Pages and
+    articles hold themselves.
+    """
 
     def __init__(self, html: str, repeated: set[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.repeated = repeated
         self.blocks: list[list[str]] = [[]]
-        # Open elements: tag, whether dropped, whether in an article, first block, running hash.
-        self.open: list[tuple[str, bool, bool, int, xxhash.xxh3_64]] = []
-        self.hashes: set[int] = set()
+        self.open: list[Element] = []
+        self.page = xxhash.xxh3_64_intdigest(html.encode("utf-8", "surrogatepass")) - (1 << 63)
+        self.hashes: set[tuple[int, int, bool]] = {(self.page, self.page, False)}
+        self.in_article: set[int] = set()
         self.feed(html)
         self.close()
         while self.open:
@@ -86,55 +111,70 @@ class Page(HTMLParser):
             self._break()
         if tag in VOID:
             return
-        above = self.open[-1] if self.open else ("", False, False, 0, None)
+        above = self.open[-1] if self.open else None
         named = dict(attrs)
         marked = f"{named.get('class') or ''} {named.get('id') or ''}"
-        inside = above[2] or tag in ARTICLE
+        inside = above is not None and (above.inside or above.tag in ARTICLE)
         drop = (
-            above[1]
+            (above is not None and above.drop)
             or tag in NOT_TEXT
-            or (tag == "header" and not above[2])
+            or (tag == "header" and not inside)
             or (named.get("role") or "").lower() in ROLES
             or "hidden" in named
             or (tag not in ("html", "body", *ARTICLE) and bool(MARKS.search(marked)))
         )
-        self.open.append((tag, drop, inside, len(self.blocks) - 1, xxhash.xxh3_64(f"<{tag} {marked}>")))
+        self.open.append(Element(tag, f"<{tag} {marked}>", above, drop, len(self.blocks) - 1))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._break()
-        if any(x[0] == tag for x in self.open):
+        if any(x.tag == tag for x in self.open):
             while self._end() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
         if self.open:
-            self.open[-1][4].update(data)
-            if self.open[-1][1]:
+            element = self.open[-1]
+            element.digest.update(data)
+            if not element.standing:
+                element.length += len(data.strip())
+            if element.drop:
                 return
         self.blocks[-1].append(data)
 
     def _close_to(self, tags: set[str], scopes: set[str]) -> None:
         """End the nearest open element of ``tags``, unless a scope begins in between."""
         for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] in tags:
+            if self.open[depth].tag in tags:
                 while len(self.open) > depth:
                     self._end()
                 return
-            if self.open[depth][0] in scopes:
+            if self.open[depth].tag in scopes:
                 return
 
     def _end(self) -> str:
-        tag, drop, inside, first, digest = self.open.pop()
+        element = self.open.pop()
+        tag = element.tag
         if tag not in INLINE:
             self._break()
-        value = digest.intdigest() - (1 << 63)
+        value = element.digest.intdigest() - (1 << 63)
         if self.open:
-            self.open[-1][4].update(value.to_bytes(8, "little", signed=True))
-        if not drop and not inside and tag not in INLINE and tag not in ("html", "body"):
-            self.hashes.add(value)
-            if value in self.repeated:
-                self.blocks[first:] = [[]]
+            self.open[-1].digest.update(value.to_bytes(8, "little", signed=True))
+            self.open[-1].length += element.length
+        if tag in INLINE or tag in NEVER_SHOWN or tag in ("html", "body"):
+            return tag
+        if element.inside:
+            if element.length < SHORT:
+                return tag
+            self.in_article.add(value)
+        elif tag in ARTICLE:
+            self.hashes.update((x, value, True) for x in (value, *self.in_article))
+            self.in_article = set()
+            return tag
+        else:
+            self.hashes.add((value, self.page, False))
+        if value in self.repeated:
+            self.blocks[element.first :] = [[]]
         return tag
 
     def text(self) -> str:
@@ -149,11 +189,14 @@ def host(url: Column) -> Column:
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in C.pieces(batches, "html"):
         found = [[] if h is None else sorted(Page(h).hashes) for h in batch.column("html").to_pylist()]
+        rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
         yield pa.record_batch(
             {
-                "page": pa.array(np.repeat(np.asarray(batch.column("page")), [len(x) for x in found]), pa.int64()),
-                "host": batch.column("host").take(pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))),
-                "subtree": pa.array([h for x in found for h in x], pa.int64()),
+                "page": batch.column("page").take(pa.array(rows)),
+                "host": batch.column("host").take(pa.array(rows)),
+                "subtree": pa.array([h[0] for x in found for h in x], pa.int64()),
+                "holder": pa.array([h[1] for x in found for h in x], pa.int64()),
+                "inside": pa.array([h[2] for x in found for h in x], pa.bool_()),
             }
         )
 
@@ -169,24 +212,30 @@ def main_text(pages: DataFrame, min_pages: int = 5, max_share: float = 0.2) -> D
     """The article text of every page: page_id, url, text.
 
     Character references are decoded, white space in a block becomes one space,
-    and blocks are joined by one space in page order. An element outside the
-    marked article is deleted if an equal one stands on at least ``min_pages``
-    pages and more than ``max_share`` of the pages of its host. A null or empty
-    page has an empty text; pages without a host form one group.
+    and blocks are joined by one space in page order. A block element is deleted
+    if an equal one stands on at least ``min_pages`` pages and more than
+    ``max_share`` of the pages of its host. Equal pages count as one, and so do
+    equal articles for what stands inside them. A null or empty page has an empty
+    text; pages without a host form one group.
     """
     pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"), "html")
     keyed = pages.withColumn("page", F.xxhash64("page_id", "url", "html")).withColumn("host", host(F.col("url")))
-    subtrees = C.stored(
-        keyed.select("page", "host", "html").mapInArrow(_subtrees, "page bigint, host string, subtree bigint"), "subtrees"
-    )
-    sizes = keyed.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
+    schema = "page bigint, host string, subtree bigint, holder bigint, inside boolean"
+    subtrees = C.stored(keyed.select("page", "host", "html").mapInArrow(_subtrees, schema), "subtrees")
+    held = subtrees.select("host", "subtree", "inside", "holder").distinct()
+    sizes = held.filter("subtree = holder").groupBy("host", "inside").agg(F.count(F.lit(1)).alias("n_holders"))
     frequent = (
-        subtrees.groupBy("host", "subtree")
+        held.filter("subtree <> holder")
+        .groupBy("host", "subtree", "inside")
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") >= min_pages)
-        .join(sizes, "host")
-        .filter(F.col("n") > max_share * F.col("n_pages"))
+        .join(sizes, ["host", "inside"])
+        .filter(F.col("n") > max_share * F.col("n_holders"))
+    )
+    repeated = (
+        subtrees.join(frequent.select("host", "subtree").distinct(), ["host", "subtree"])
+        .groupBy("page")
+        .agg(F.collect_set("subtree").alias("repeated"))
     )
-    repeated = subtrees.join(frequent.select("host", "subtree"), ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("repeated"))
     marked = keyed.join(repeated, "page", "left").select("page_id", "url", "html", "repeated")
     return marked.mapInArrow(_texts, "page_id bigint, url string, text string")

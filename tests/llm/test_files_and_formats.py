@@ -97,6 +97,20 @@ def test_main_text(spark):
     assert [got[10 + i] for i in range(8)] == [f"Story {i}" for i in range(8)]
 
 
+def test_boxes_that_a_site_repeats_inside_articles_are_removed(spark):
+    # Made-up pages: a neutral box, a short phrase and a quotation recur in every article.
+    box = "<div class=x1><h3>Stay in touch</h3><p>Our letter comes every Friday morning.</p></div>"
+    quote = "<blockquote><p>All that glitters is not gold, they say.</p></blockquote>"
+    story = "<html><body><article><h1>Story {0}</h1><p>It tells of matter number {0}.</p>{1}<p>The end.</p>{2}</article></body></html>"
+    copied = "<html><body><article><p>This whole story was copied many times over.</p></article><i>{}</i></body></html>"
+    pages = [(i, f"http://a.example/{i}", story.format(i, quote, box)) for i in range(10)]
+    pages += [(10 + i, f"http://a.example/copy/{i}", copied.format(i)) for i in range(10)]
+    got = {r.page_id: r.text for r in web_pages.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    for i in range(10):
+        assert got[i] == f"Story {i} It tells of matter number {i}. All that glitters is not gold, they say. The end."
+        assert got[10 + i] == f"This whole story was copied many times over. {i}"
+
+
 def test_edited_benchmark_items_are_found(spark):
     rng = random.Random(3)
     prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(n))
