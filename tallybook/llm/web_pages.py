@@ -7,6 +7,9 @@ everywhere, inside articles too. Elements whose tag, role or class says that
 they are not article text are dropped even where they occur once.
 
 Inside an article, short texts, headings and quotations may recur and stay.
+There a name that holds a listed word drops nothing by itself, as it may
+describe the content; it makes short boxes count that recur on the host. Only
+boxes named as reader comments are dropped, because no two of them are equal.
 """
 
 from __future__ import annotations
@@ -40,6 +43,8 @@ MARKS = re.compile(
     r"|share|sharing|social|related|recommended|widget|pagination|pager)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Whole names of boxes with reader comments.
+COMMENTS = {"comment", "comments", "comments-area", "comment-list", "disqus", "disqus_thread", "respond", "replies"}
 ARTICLE = {"article", "main"}
 NEVER_SHOWN = {"head", "title", "script", "style", "template"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -63,7 +68,7 @@ SCOPES = {"ul", "ol", "dl", "table", "article", "main", "body", "div", "section"
 class Element:
     """An open element."""
 
-    __slots__ = ("digest", "drop", "first", "inside", "length", "standing", "tag")
+    __slots__ = ("digest", "drop", "first", "inside", "length", "named", "standing", "tag")
 
     def __init__(self, tag: str, name: str, above: Element | None, drop: bool, first: int):
         self.tag = tag
@@ -73,6 +78,7 @@ class Element:
         self.inside = above is not None and (above.inside or above.tag in ARTICLE)
         self.standing = tag in STANDING or (above is not None and above.standing)
         self.length = 0  # of the text that is not standing
+        self.named = False  # as a box that is seldom article text
 
 
 class Page(HTMLParser):
@@ -113,17 +119,23 @@ class Page(HTMLParser):
             return
         above = self.open[-1] if self.open else None
         named = dict(attrs)
-        marked = f"{named.get('class') or ''} {named.get('id') or ''}"
+        kind = named.get("class") or ""
         inside = above is not None and (above.inside or above.tag in ARTICLE)
+        # Ids of headings and sections are often made from their words.
+        names = f"{kind} {named.get('id') or ''}"
+        marks = kind if inside else names
+        box = tag not in ("html", "body", *ARTICLE, *HEADINGS) and not (inside and tag == "p") and bool(MARKS.search(marks))
         drop = (
             (above is not None and above.drop)
             or tag in NOT_TEXT
             or (tag == "header" and not inside)
             or (named.get("role") or "").lower() in ROLES
             or "hidden" in named
-            or (tag not in ("html", "body", *ARTICLE) and bool(MARKS.search(marked)))
+            or (box and not inside)
+            or (inside and tag not in (*ARTICLE, *HEADINGS, "p") and not COMMENTS.isdisjoint(names.lower().split()))
         )
-        self.open.append(Element(tag, f"<{tag} {marked}>", above, drop, len(self.blocks) - 1))
+        self.open.append(Element(tag, f"<{tag} {kind}>", above, drop, len(self.blocks) - 1))
+        self.open[-1].named = box
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -164,7 +176,7 @@ class Page(HTMLParser):
         if tag in INLINE or tag in NEVER_SHOWN or tag in ("html", "body"):
             return tag
         if element.inside:
-            if element.length < SHORT:
+            if element.length < (1 if element.named else SHORT):
                 return tag
             self.in_article.add(value)
         elif tag in ARTICLE:

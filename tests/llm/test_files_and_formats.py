@@ -111,6 +111,19 @@ def test_boxes_that_a_site_repeats_inside_articles_are_removed(spark):
         assert got[10 + i] == f"This whole story was copied many times over. {i}"
 
 
+def test_names_alone_drop_nothing_inside_articles(spark):
+    # Made-up pages; only the share box recurs.
+    story = (
+        '<article><h2 id="how-to-share-files">Share files {0}</h2><section id="related-work"><p class="notice">Work {0}</p></section>'
+        '<div class="related">Kin {0}</div><div class="share" id="share-{0}">Share</div></article><h2 id="social-history">More</h2>'
+    )
+    pages = [(i, f"http://a.example/{i}", story.format(i)) for i in range(8)]
+    got = {r.page_id: r.text for r in web_pages.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got[7] == "Share files 7 Work 7 Kin 7"
+    alone = web_pages.main_text(spark.createDataFrame(pages[:1], "page_id long, url string, html string")).first().text
+    assert alone == "Share files 0 Work 0 Kin 0 Share More"
+
+
 def test_edited_benchmark_items_are_found(spark):
     rng = random.Random(3)
     prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(n))
