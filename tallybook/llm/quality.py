@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.common import NOT_SPACE, SPACES, WORD_BREAK, let
+from tallybook.llm.common import NOT_SPACE, SPACES, WORD_BREAK, let, stored
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -100,28 +100,27 @@ def text_counts(docs: DataFrame, min_words: int = 10, max_repeat_pct: int = 20)
 def common_lines(docs: DataFrame, max_share: float = 0.01, min_docs: int = 20) -> DataFrame:
     """Lines held by too many different documents of one source: (host, line).
 
-    Copies must not make a text look like boilerplate, so a document is
-    identified by the company the line keeps: the smallest hash among its other
-    lines. A line is common if it has at least ``min_docs`` distinct companions,
-    more than ``max_share`` of the source's documents, and half as many
-    companions as documents. A null source is a source of its own.
+    A line is common if at least ``min_docs`` documents and more than
+    ``max_share`` of the source's documents hold it. Copies must not make a text
+    look like boilerplate, so equal texts count as one, and so do texts whose
+    other lines, without those that are frequent themselves, begin with the same
+    hash. A null source is a source of its own.
     """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    keys = F.array_distinct(F.transform(worded_lines(text), line_key))
     host = F.coalesce(F.col("source"), F.lit(""))
-    keys = F.array_sort(F.array_distinct(F.transform(worded_lines(F.coalesce(F.col("text"), F.lit(""))), line_key)))
-    held = docs.select(host.alias("host"), keys.alias("keys")).select(
-        "host", F.explode("keys").alias("line"), F.get("keys", F.lit(0)).alias("k0"), F.get("keys", F.lit(1)).alias("k1")
-    )
-    other = F.when(F.col("line") == F.col("k0"), F.col("k1")).otherwise(F.col("k0"))
-    groups = held.groupBy("host", "line", other.alias("other")).agg(F.count(F.lit(1)).alias("n"))
-    lines = groups.groupBy("host", "line").agg(F.sum("n").alias("n_docs"), F.count(F.lit(1)).alias("n_different"))
-    sizes = docs.groupBy(host.alias("host")).agg(F.count(F.lit(1)).alias("host_docs"))
-    different = F.col("n_different")
-    return (
-        lines.filter((different >= min_docs) & (2 * different >= F.col("n_docs")))
-        .join(sizes, "host")
-        .filter(different > max_share * F.col("host_docs"))
-        .select("host", "line")
-    )
+    texts = stored(docs.select(host.alias("host"), F.xxhash64(text).alias("digest"), keys.alias("keys")), "line-keys")
+    sizes = texts.select("host", "digest").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"))
+
+    def often(held: DataFrame) -> DataFrame:
+        lines = held.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_docs)
+        return lines.join(sizes, "host").filter(F.col("n") > max_share * F.col("host_docs")).select("host", "line")
+
+    frequent = often(texts.select("host", F.explode("keys").alias("line"), "digest"))
+    # A source has few of them, so the documents need not be dealt out again.
+    frequent = stored(frequent.groupBy("host").agg(F.collect_set("line").alias("frequent")), "frequent-lines")
+    own = F.coalesce(F.array_min(F.array_except("keys", "frequent")), "digest")
+    return often(texts.join(frequent, "host").select("host", F.explode(F.array_intersect("keys", "frequent")).alias("line"), own.alias("own")))
 
 
 def judge(docs: DataFrame, min_left_pct: int = 10, **limits) -> DataFrame:
