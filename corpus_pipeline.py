@@ -22,8 +22,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group of near copies."""
-    return near_copies.without_copies(docs)
+    """Keep one document of every group of near copies, linked from a similarity of 0.8."""
+    return near_copies.without_copies(docs, percent=80)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

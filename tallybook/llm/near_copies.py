@@ -3,11 +3,11 @@
 Every distinct set of five-word shingles gets a signature of 32 coordinates,
 each the minimum of the set under one hash function. Two sets with a
 similarity of s agree in a coordinate with probability s. Documents are posted
-under their coordinate values; pairs that collide in at least MATCHES
+under their coordinate values; pairs that collide in enough
 coordinates are candidates, and full sets confirm them.
 
-* Prefix: two signatures that agree in MATCHES of 32 coordinates agree in at
-  least one of any 32 - MATCHES + 1, so only that many are posted, the rarest
+* Prefix: two signatures that agree in m of 32 coordinates agree in at
+  least one of any 32 - m + 1, so only that many are posted, the rarest
   values first. Values shared by very many unrelated texts are hardly posted.
 * Skip: lists are first read in sorted order, linking neighbours only. Then
   lists whose members are already connected are skipped, and in the others
@@ -16,12 +16,13 @@ coordinates are candidates, and full sets confirm them.
   has bounds the similarity to all of them.
 
 A group of near copies thus costs about as many comparisons as it has members.
-A pair at the similarity limit of 0.85 is missed with a probability of about 2
-in 100,000, and one further above it with less.
+How many coordinates must agree follows from the similarity limit: a pair at the
+limit is missed with a probability of at most MISSED, and one above it with less.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,8 +36,7 @@ from tallybook.llm.components import components
 
 SHINGLE = 5
 COORDINATES = 32
-MATCHES = 18
-PREFIX = COORDINATES - MATCHES + 1
+MISSED = 3e-5
 FREQUENT = 64  # a list longer than this is posted last
 NEIGHBOURS = 4  # links per document that the first round confirms at most
 
@@ -44,6 +44,16 @@ _MASKS = C.mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(7919))
 _FACTORS = C.mix(_MASKS) | np.uint64(1)
 
 
+def matches_at(percent: int) -> int:
+    """In how many coordinates a pair must agree at least, to miss few of a similarity of ``percent``."""
+    s, missed = percent / 100, 0.0
+    for n in range(COORDINATES):
+        missed += math.comb(COORDINATES, n) * s**n * (1 - s) ** (COORDINATES - n)
+        if missed > MISSED:
+            return n
+    return COORDINATES
+
+
 def shingle_sets(batch: pa.RecordBatch, column: str = "text") -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of all rows, ascending within a row, and the n + 1 row offsets."""
     data, at = C.flat_text(batch.column(column))
@@ -116,8 +126,8 @@ def _linked(x: str, y: str, percent: int) -> Column:
     return (100 + percent) * F.size(F.array_intersect(x, y)) >= percent * (F.size(x) + F.size(y))
 
 
-def _posts(sets: DataFrame) -> DataFrame:
-    """Post every set under its PREFIX rarest coordinate values: (i, v, doc, tail)."""
+def _posts(sets: DataFrame, prefix: int) -> DataFrame:
+    """Post every set under its ``prefix`` rarest coordinate values: (i, v, doc, tail)."""
     coordinates = sets.select("doc", F.posexplode("signature").alias("i", "v"))
     frequent = coordinates.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > FREQUENT)
     late = (
@@ -128,7 +138,7 @@ def _posts(sets: DataFrame) -> DataFrame:
     ranked = F.transform(
         "signature", lambda v, i: F.struct(F.coalesce(F.try_element_at("late", i), F.lit(0)).alias("n"), i.alias("i"), v.alias("v"))
     )
-    post = F.explode(F.slice(F.array_sort(ranked), 1, PREFIX)).alias("post")
+    post = F.explode(F.slice(F.array_sort(ranked), 1, prefix)).alias("post")
     following = [F.get("signature", (F.col("post.i") + k) % COORDINATES) for k in (1, 2, 3)]
     return (
         sets.join(late, "doc", "left")
@@ -194,6 +204,7 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     doc_id, whose component_id is null. Rows that repeat a doc_id count as
     copies of each other where their texts are equal.
     """
+    matches = matches_at(percent)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     schema = "doc_id bigint, n_shingles bigint, digest1 bigint, digest2 bigint, signature array<int>"
     signed = C.stored(docs.mapInArrow(_signatures, schema), "signatures")
@@ -205,14 +216,14 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
         "shingle-classes",
     )
     sized = classes.select("doc", "n_shingles", "signature")
-    posts = C.stored(_posts(sized), "posts")
+    posts = C.stored(_posts(sized, COORDINATES - matches + 1), "posts")
 
     def likely(pairs: DataFrame) -> DataFrame:
         x = sized.select(F.col("doc").alias("a"), F.col("signature").alias("x"), F.col("n_shingles").alias("n"))
         y = sized.select(F.col("doc").alias("b"), F.col("signature").alias("y"), F.col("n_shingles").alias("m"))
         fit = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
         scored = pairs.join(x, "a").join(y, "b").filter(fit).select("a", "b", _matches("x", "y").alias("matches"))
-        return scored.filter(F.col("matches") >= MATCHES)
+        return scored.filter(F.col("matches") >= matches)
 
     ordered = posts.repartitionByRange("i", "v", "tail", "doc").sortWithinPartitions("i", "v", "tail", "doc")
     near = C.stored(likely(ordered.select("i", "v", "doc").mapInArrow(_neighbours, "a bigint, b bigint").distinct()), "near")
@@ -248,7 +259,7 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
         & (100 * F.least("n_shingles", "n_shingles1") >= percent * F.greatest("n_shingles", "n_shingles1"))
         & (100 * (F.col("n_shingles") - F.col("own")) >= percent * (F.col("n_shingles1") + F.col("own")))
         & (100 * (F.col("n_shingles1") - F.col("own1")) >= percent * (F.col("n_shingles") + F.col("own1")))
-        & (_matches("signature", "signature1") >= MATCHES)
+        & (_matches("signature", "signature1") >= matches)
         & _linked("shingles", "shingles1", percent)
     )
     more = mixed.alias("m").join(few.alias("f"), (F.col("m.i") == F.col("f.i")) & (F.col("m.v") == F.col("f.v")) & across)
@@ -267,11 +278,11 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
 
 
-def without_copies(docs: DataFrame) -> DataFrame:
+def without_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     """One document of every group of near copies, and all documents outside groups.
 
     Equal rows count as one; rows without a doc_id stay.
     """
-    kept = near_copies(docs).filter("kept and doc_id is not null").select("doc_id").distinct()
+    kept = near_copies(docs, percent).filter("kept and doc_id is not null").select("doc_id").distinct()
     one = docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
     return one.unionByName(docs.filter("doc_id is null"))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import collections
+import math
 import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallybook.llm import near_copies, personal_data, quality, repeated_bytes, repeated_windows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -85,6 +87,23 @@ def test_near_copies_of_one_original_are_linked_without_all_pairs(spark):
     assert near <= {r.doc_id for r in got if r.component_id == 0}
 
 
+def test_matches_asked_for_follow_the_similarity():
+    for percent in (50, 80, 85, 95):
+        s, n = percent / 100, near_copies.matches_at(percent)
+        missed = [sum(math.comb(32, k) * s**k * (1 - s) ** (32 - k) for k in range(m)) for m in (n, n + 1)]
+        assert missed[0] <= near_copies.MISSED < missed[1]
+
+
+def test_copies_at_a_lower_similarity_are_dropped_on_request(spark):
+    base = [f"w{i}" for i in range(104)]
+    edited = [*base]
+    for k in (20, 50):  # 90 of 110 shingles stay
+        edited[k] = f"new{k}"
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(edited))], "doc_id long, text string")
+    assert near_copies.without_copies(docs).count() == 2
+    assert corpus_pipeline.near_duplicates(spark, docs, "").count() == 1
+
+
 def test_quality_counts(docs, rows):
     got = collections.Counter(
         tuple(r) for r in quality.text_counts(docs).select("doc_id", "n_words", "n_dup_lines", "n_repeat_words").collect()
@@ -113,6 +132,16 @@ def test_common_lines_are_removed_but_copies_are_not(spark):
     assert cleaned[3].startswith("Text number") and cleaned[100] == copies[0][1]
 
 
+def test_lines_that_recur_together_are_removed(spark):
+    template = ["home about contact terms", "all rights are reserved by us", "write to the editor today"]
+    letters = "abcdefghij"
+    own = [f"Text {letters[i // 10]}{letters[i % 10]} stands on its own here, with ten words or more" for i in range(60)]
+    rows = [(i, "\n".join([*template, line]), "a") for i, line in enumerate(own)]
+    rows += [(100, "\n".join(template), "a"), (101, "\n".join(template[::-1]), "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in quality.clean_documents(docs).collect()} == dict(enumerate(own))
+
+
 def test_repeated_windows(docs, rows):
     first: dict[tuple, int] = {}
     for i, text in sorted((r for r in rows if r[0] is not None)):
