@@ -204,7 +204,6 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
         yield pa.record_batch(
             {
-                "page": batch.column("page").take(pa.array(rows)),
                 "host": batch.column("host").take(pa.array(rows)),
                 "subtree": pa.array([h[0] for x in found for h in x], pa.int64()),
                 "holder": pa.array([h[1] for x in found for h in x], pa.int64()),
@@ -231,10 +230,10 @@ def main_text(pages: DataFrame, min_pages: int = 5, max_share: float = 0.2) -> D
     text; pages without a host form one group.
     """
     pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"), "html")
-    keyed = pages.withColumn("page", F.xxhash64("page_id", "url", "html")).withColumn("host", host(F.col("url")))
-    schema = "page bigint, host string, subtree bigint, holder bigint, inside boolean"
-    subtrees = C.stored(keyed.select("page", "host", "html").mapInArrow(_subtrees, schema), "subtrees")
-    held = subtrees.select("host", "subtree", "inside", "holder").distinct()
+    keyed = pages.withColumn("host", host(F.col("url")))
+    schema = "host string, subtree bigint, holder bigint, inside boolean"
+    subtrees = C.stored(keyed.select("host", "html").mapInArrow(_subtrees, schema), "subtrees")
+    held = subtrees.distinct()
     sizes = held.filter("subtree = holder").groupBy("host", "inside").agg(F.count(F.lit(1)).alias("n_holders"))
     frequent = (
         held.filter("subtree <> holder")
@@ -244,10 +243,6 @@ def main_text(pages: DataFrame, min_pages: int = 5, max_share: float = 0.2) -> D
         .join(sizes, ["host", "inside"])
         .filter(F.col("n") > max_share * F.col("n_holders"))
     )
-    repeated = (
-        subtrees.join(frequent.select("host", "subtree").distinct(), ["host", "subtree"])
-        .groupBy("page")
-        .agg(F.collect_set("subtree").alias("repeated"))
-    )
-    marked = keyed.join(repeated, "page", "left").select("page_id", "url", "html", "repeated")
-    return marked.mapInArrow(_texts, "page_id bigint, url string, text string")
+    # A host has few of them, so this table is small enough to leave the pages where they are.
+    repeated = C.stored(frequent.groupBy("host").agg(F.collect_set("subtree").alias("repeated")), "repeated-subtrees")
+    return keyed.join(repeated, "host", "left").select("page_id", "url", "html", "repeated").mapInArrow(_texts, "page_id bigint, url string, text string")
