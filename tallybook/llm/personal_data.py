@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, card and phone numbers are found by format.
 They then serve as seeds: the two words before a seed form a lexical pattern,
 and patterns and identifier-like tokens make up a graph. Confidence flows along
 it in a few rounds (a pattern is as good as the tokens it precedes, a token as
-good as its best pattern). Tokens behind confident patterns are reported as
+good as its best pattern), and tokens behind confident patterns become seeds for
+the next round, so that they lead to further patterns. Tokens behind confident patterns are reported as
 ``id``, although no format describes them. All steps are DataFrame expressions.
 """
 
@@ -110,13 +111,19 @@ def _confident_patterns(tagged: DataFrame) -> DataFrame:
         .groupBy("context", "value")
         .agg(F.max("seed").alias("seed"))
     )
-    # Contexts with too few seeds can never be trusted, and most contexts have none.
-    supported = graph.groupBy("context").agg(F.sum("seed").alias("seeds")).filter(F.col("seeds") >= MIN_SEEDS)
-    graph = stored(graph.join(supported.select("context"), "context"), "contexts")
-    patterns = graph.groupBy("context").agg(F.avg("seed").alias("score"))
+    graph = stored(graph, "contexts")
+
+    def scored(known: DataFrame) -> DataFrame:
+        patterns = known.groupBy("context").agg(F.avg("seed").alias("score"), F.count_if(F.col("seed") >= 1).alias("seeds"))
+        return patterns.filter(F.col("seeds") >= MIN_SEEDS).select("context", "score")
+
+    patterns = scored(graph)
     for _ in range(ROUNDS - 1):
-        values = graph.join(patterns, "context").groupBy("value").agg(F.max(F.greatest("seed", F.col("score") ** 2)).alias("trust"))
-        patterns = graph.join(values, "value").groupBy("context").agg(F.avg("trust").alias("score"))
+        # Values behind confident patterns become seeds, which may support patterns that had too few.
+        trust = F.when(F.col("score") >= CONFIDENT, 1.0).otherwise(F.col("score") ** 2)
+        values = graph.join(patterns, "context").groupBy("value").agg(F.max(trust).alias("trust"))
+        known = graph.join(values, "value", "left")
+        patterns = scored(known.select("context", F.greatest("seed", F.coalesce("trust", F.lit(0.0))).alias("seed")))
     return patterns.filter(F.col("score") >= CONFIDENT).select("context")
 
 

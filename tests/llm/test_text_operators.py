@@ -210,6 +210,16 @@ def test_identifiers_are_learned_from_context_and_redacted(spark):
     assert clean[0] == "Please charge account number [CARD] today"
 
 
+def test_learned_identifiers_lead_to_new_contexts(spark):
+    # All addresses and numbers are made up; no known format ever follows "employee number".
+    texts = [f"Please note account number user{i}@mail.example today" for i in range(12)]
+    texts += [f"Please note {kind} number 77-8812-K{i} today" for kind in ("account", "employee") for i in range(3)]
+    texts += ["Please note employee number 99-1234-Z1 today"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert clean[len(texts) - 1] == "Please note employee number [ID] today"
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     for operator in (
