@@ -130,6 +130,16 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     return mix((sums[ends] - sums[starts]) * step_back(len(data))[starts])
 
 
+def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Texts made of the given words with one space between; ``first`` has the n + 1 offsets of the texts' words."""
+    at = np.append(0, np.cumsum(ends - starts + 1))
+    source = spread(starts, ends - starts + 1)
+    source[at[1:] - 1] = len(data)
+    joined = np.append(data, np.uint8(ord(" ")))[source].tobytes()
+    texts = [joined[a : max(a, b - 1)] for a, b in zip(at[first[:-1]], at[first[1:]], strict=True)]
+    return pa.array(texts, pa.binary()).cast(pa.string())
+
+
 def run_hashes(hashes: np.ndarray, n: int, seed: int = 0) -> np.ndarray:
     """A hash of every run of ``n`` consecutive word hashes, by the position of its first word."""
     if len(hashes) < n:

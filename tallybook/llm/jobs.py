@@ -12,7 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import bpe, chat, leaks, near_copies, personal_data, quality, repeated_bytes, repeated_windows, token_store, web_pages
+from tallybook.llm import (
+    bpe,
+    chat,
+    leaks,
+    near_copies,
+    periodic_runs,
+    personal_data,
+    quality,
+    repeated_bytes,
+    repeated_windows,
+    token_store,
+    web_pages,
+)
 from tallybook.session import fresh_folder
 from tallybook.sources.tables import table_path
 
@@ -87,6 +99,22 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     return chat.read_back(chat.format_turns(turns))
 
 
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Count the periodic runs of every document, name the one that repeats most often, and digest what is left."""
+    line = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    ranked = F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("times"), r["start"], r["period"], r["length"]))
+    return periodic_runs.collapse_runs(docs).withColumn("most", F.array_min(ranked)).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(line, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
 def stored_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Write every document's ids to binary files, and read them back by key."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
