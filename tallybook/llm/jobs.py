@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallybook.llm import (
     bpe,
     chat,
+    languages,
     leaks,
     near_copies,
     periodic_runs,
@@ -99,6 +100,14 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     return chat.read_back(chat.format_turns(turns))
 
 
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter of them is held out from learning, to measure accuracy."""
+    docs = _documents(spark, folder)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = languages.predict(docs, languages.fit(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def periodic_run_digests(docs: DataFrame) -> DataFrame:
     """Count the periodic runs of every document, name the one that repeats most often, and digest what is left."""
     line = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
