@@ -6,7 +6,8 @@ different pages of a host each hash occurs, and frequent ones are deleted
 everywhere, inside articles too. Elements whose tag, role or class says that
 they are not article text are dropped even where they occur once.
 
-Inside an article, short texts, headings and quotations may recur and stay.
+Inside an article only boxes are deleted, so a paragraph may recur in many
+articles. Boxes of short texts, headings and quotations may recur and stay, too.
 There a name that holds a listed word drops nothing by itself, as it may
 describe the content; it makes short boxes count that recur on the host. Only
 boxes named as reader comments are dropped, because no two of them are equal.
@@ -51,6 +52,8 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Text in these may recur in articles.
 STANDING = {*HEADINGS, "blockquote", "q", "pre", "code"}
 SHORT = 20  # characters; an article may repeat texts under this length
+# What a site may repeat inside its articles. Paragraphs that stand in the article itself are its text.
+BOXES = {"div", "section", "aside", "header", "footer", "figure", "details", "fieldset", "table", "ul", "ol", "dl"}
 # Opening one of these ends an open paragraph.
 ENDS_P = {
     "address", "article", "aside", "blockquote", "center", "details", "div", "dl", "fieldset", "figcaption", "figure",
@@ -176,7 +179,7 @@ class Page(HTMLParser):
         if tag in INLINE or tag in NEVER_SHOWN or tag in ("html", "body"):
             return tag
         if element.inside:
-            if element.length < (1 if element.named else SHORT):
+            if tag not in BOXES or element.length < (1 if element.named else SHORT):
                 return tag
             self.in_article.add(value)
         elif tag in ARTICLE:
