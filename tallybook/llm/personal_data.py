@@ -1,8 +1,9 @@
 """Personal data in texts: known formats, and identifiers learned from context.
 
 E-mail addresses, IP addresses, card and phone numbers are found by format.
-They then serve as seeds: the two words before a seed form a lexical pattern,
-and patterns and identifier-like tokens make up a graph. Confidence flows along
+They then serve as seeds, and so do long random keys: the two words before a
+seed form a lexical pattern, and so does one word with an equals sign or colon.
+Patterns and identifier-like tokens make up a graph. Confidence flows along
 it in a few rounds (a pattern is as good as the tokens it precedes, a token as
 good as its best pattern), and tokens behind confident patterns become seeds for
 the next round, so that they lead to further patterns. Tokens behind confident patterns are reported as
@@ -21,7 +22,8 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-TOKEN = r"(?<![0-9A-Za-z-])[A-Za-z]{0,4}[0-9][0-9A-Za-z-]{5,}+"
+TOKEN = r"(?<![0-9A-Za-z-])(?:[0-9a-f]{32,}+|[A-Za-z]{0,4}[0-9][0-9A-Za-z-]{5,}+)"
+RANDOM_KEY = r"^(?=.*[0-9])(?=.*[A-Za-z])[0-9A-Za-z]{32,}$"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -66,10 +68,12 @@ def _spans(text: Column, pattern: str, kind: int) -> Column:
     return let(matches, lambda found: F.when(F.size(found) > 0, place(found)).otherwise(F.array().cast(SPANS)))
 
 
-def _context(text: Column, start: Column) -> Column:
-    """The two words before a position, in lower case; empty if there are none on the line."""
-    before = F.substring(text, F.greatest(start - 39, F.lit(1)), F.least(start, F.lit(40)))
-    return F.lower(F.regexp_extract(before, r"([^\s0-9]+ [^\s0-9]+)[ =:\"']*$", 1))
+def _contexts(text: Column, start: Column) -> Column:
+    """What stands before a position on its line, in lower case: two words, and one with the = or : behind it."""
+    before = F.lower(F.substring(text, F.greatest(start - 39, F.lit(1)), F.least(start, F.lit(40))))
+    two = F.regexp_extract(before, r"([^\s0-9]+ [^\s0-9]+)[ =:\"']*$", 1)
+    one = F.regexp_extract(before, r"([^\s0-9=:\"']+[\"']? ?[=:]) ?[\"']?$", 1)
+    return F.array_remove(F.array(two, one), "")
 
 
 def _tagged(docs: DataFrame) -> DataFrame:
@@ -90,7 +94,7 @@ def _tagged(docs: DataFrame) -> DataFrame:
 
     def with_context(spans: str) -> Column:
         # The outer lambda keeps the text bound while each span looks back into it.
-        return let(text, lambda t: F.transform(spans, lambda s: s.withField("context", _context(t, s["start"]))))
+        return let(text, lambda t: F.transform(spans, lambda s: s.withField("contexts", _contexts(t, s["start"]))))
 
     free = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
     return found.withColumn("tokens", free).select(
@@ -101,13 +105,13 @@ def _tagged(docs: DataFrame) -> DataFrame:
 def _confident_patterns(tagged: DataFrame) -> DataFrame:
     """Score the graph of contexts and values; return the contexts to trust."""
 
-    def edges(column: str, seed: float) -> DataFrame:
-        spans = tagged.select(F.explode(column).alias("s")).filter("s.context <> ''")
-        return spans.select("s.context", F.xxhash64("s.value").alias("value"), F.lit(seed).alias("seed"))
+    def edges(column: str, seed: Column) -> DataFrame:
+        spans = tagged.select(F.explode(column).alias("s"))
+        return spans.select(F.explode("s.contexts").alias("context"), F.xxhash64("s.value").alias("value"), seed.alias("seed"))
 
     graph = (
-        edges("base", 1.0)
-        .union(edges("tokens", 0.0))
+        edges("base", F.lit(1.0))
+        .union(edges("tokens", F.col("s.value").rlike(RANDOM_KEY).cast("double")))
         .groupBy("context", "value")
         .agg(F.max("seed").alias("seed"))
     )
@@ -130,7 +134,7 @@ def _confident_patterns(tagged: DataFrame) -> DataFrame:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """All spans of personal data: doc_id, row_key, base and learned.
 
-    ``base`` and ``learned`` are arrays of (start, kind, end, value, context) in
+    ``base`` and ``learned`` are arrays of (start, kind, end, value, contexts) in
     order of start; kind counts through email, ip, card, phone and id, and
     positions are code points. ``row_key`` is the hash of doc_id and text, so
     that equal rows have equal results. A null text holds nothing.
@@ -138,7 +142,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     tagged = stored(_tagged(docs.select("doc_id", "text")), "personal-data")
     tokens = tagged.filter(F.size("tokens") > 0).select("row_key", F.explode("tokens").alias("t"))
     learned = (
-        tokens.withColumn("context", F.col("t.context"))
+        tokens.withColumn("context", F.explode("t.contexts"))
         .join(_confident_patterns(tagged), "context")
         .groupBy("row_key")
         .agg(F.array_sort(F.collect_set("t")).alias("learned"))
@@ -176,8 +180,10 @@ def redact(docs: DataFrame) -> DataFrame:
         start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
         return F.aggregate("spans", start, add, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
 
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(spans, "row_key", "left")
-    clean = keyed.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(let(F.col("text"), cut)))
+    # The columns travel in a struct, as they may have the names of the joined ones.
+    keyed = docs.select(F.struct(*own).alias("row"), F.xxhash64("doc_id", "text").alias("row_key")).join(spans, "row_key", "left")
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(let(F.col("row.text"), cut))
+    clean = keyed.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in own])
     if "n_chars" in own:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(*own)
+    return clean
