@@ -112,7 +112,8 @@ SUMMARY = (
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digest conversations as their turns stream by; memory doesn't grow with their length."""
-    names = [x.split()[0] for x in SUMMARY.split(", ")]
+    kinds = {"bigint": pa.int64(), "string": pa.string()}
+    schema = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, SUMMARY.split(", "))])
     current, state = None, None
 
     def row() -> tuple:
@@ -135,17 +136,16 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 state[3].update(learned.encode())
             state[4] += len(formatted)
         if done:
-            yield pa.record_batch([pa.array(c) for c in zip(*done, strict=True)], names)
+            yield pa.record_batch([list(c) for c in zip(*done, strict=True)], schema)
     if state is not None:
-        kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
-        yield pa.record_batch([pa.array([v], k) for v, k in zip(row(), kinds, strict=True)], names)
+        yield pa.record_batch([[v] for v in row()], schema)
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
     """Count and digest every conversation from its formatted turns.
 
     Turns with equal numbers follow each other in order of their text; those
-    without a number come first.
+    without a number come first. Turns without a conv_id form one conversation.
     """
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "formatted")
     return ordered.select("conv_id", "formatted", "loss_start", "loss_end").mapInArrow(_summaries, SUMMARY)
