@@ -157,12 +157,16 @@ def judge(docs: DataFrame, min_left_pct: int = 10, **limits) -> DataFrame:
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, without their common lines, in their own columns."""
-    own = docs.columns
+    # Other columns may have the names of counts, so they travel in a struct.
+    needed = ["doc_id", "text", "source"]
+    others = [c for c in docs.columns if c not in needed]
+    packed = docs.select(*needed, *([F.struct(*others).alias("others")] if others else []))
     lines = F.filter(
         F.split("text", "\n", -1), lambda x: ~(x.rlike(NOT_SPACE) & F.array_contains(F.col("removed_lines"), line_key(x)))
     )
     text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    kept = judge(docs).filter("kept").withColumn("text", text)
-    if "n_chars" in own:
+    kept = judge(packed).filter("kept").withColumn("text", text)
+    kept = kept.select(*[c if c in needed else F.col("others")[c].alias(c) for c in docs.columns])
+    if "n_chars" in others:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*own)
+    return kept
