@@ -52,7 +52,9 @@ def sample(labelled: DataFrame, texts: int, languages: int) -> DataFrame:
     known = labelled.filter("doc_id is not null and lang is not null and text is not null")
     rank = F.xxhash64("doc_id")
     frequent = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
-    ranked = known.select("lang", rank.alias("rank")).join(F.broadcast(frequent), "lang", "left_semi")
+    # Ranks are spread evenly, so this leaves about four times as many rows as needed to sort.
+    near = rank.cast("double") < F.lit(2.0**64) * 4 * texts / F.col("count") - 2.0**63
+    ranked = known.join(F.broadcast(frequent), "lang").filter(near).select("lang", rank.alias("rank"))
     first = ranked.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("rank"))).filter(F.col("n") <= texts)
     bound = first.groupBy("lang").agg(F.max("rank").alias("bound"))
     return known.join(F.broadcast(bound), "lang").filter(rank <= F.col("bound")).select("lang", "text")
