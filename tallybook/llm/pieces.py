@@ -8,7 +8,7 @@ import numpy as np
 
 from tallybook.llm.common import spread
 
-LIMIT = 1 << 20  # pieces remembered before the table starts anew
+LIMIT = 1 << 18  # pieces remembered before the table starts anew; some 60 MB
 
 
 class PieceTable:
@@ -34,11 +34,12 @@ class PieceTable:
         """The table row of every piece, after adding the unknown ones."""
         if len(self.place) > LIMIT:
             self.clear()
-        try:
-            return np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces))
-        except KeyError:
-            pass
-        new = list({p for p in pieces if p not in self.place})
+        new = list(set(pieces).difference(self.place))
+        if new:
+            self._add(new)
+        return np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces))
+
+    def _add(self, new: list[str]) -> None:
         ids, counts = self.encode(new)
         first = len(self.place)
         self.place.update(zip(new, range(first, first + len(new)), strict=True))
@@ -51,7 +52,6 @@ class PieceTable:
         self.starts[first : first + len(new)] = self.used + np.cumsum(sizes) - sizes
         self.counts[first : first + len(new)] = counts
         self.used += len(ids)
-        return np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces))
 
     def gather(self, rows: np.ndarray) -> np.ndarray:
         """The ids of the given table rows, one after the other."""
