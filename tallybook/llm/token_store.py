@@ -17,18 +17,21 @@ from __future__ import annotations
 
 import io
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallybook.llm import common as C
+from tallybook.llm.bpe import byte_letters
 from tallybook.llm.pieces import PieceTable
 
 BITS_PER_KEY = 2
@@ -107,6 +110,9 @@ class Index:
         return starts, counts
 
 
+PLAIN = re.compile("([a-zß-öø-ÿ]+)([.,]?)")
+
+
 class WordTokens:
     """A vocabulary that drops white space, so that words can be encoded one by one and remembered."""
 
@@ -116,18 +122,36 @@ class WordTokens:
         self.tokenizer.no_padding()
         self.table = PieceTable(self._encode)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.letters = byte_letters()
+        self.direct = self._takes_plain_words_whole()
+
+    def _takes_plain_words_whole(self) -> bool:
+        """Whether words of Latin letters reach the model in lower case, in one piece and as byte letters."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None or normalizer.normalize_str("ABÉ") != "abé":
+            return False
+        return [piece for piece, _ in splitter.pre_tokenize_str("abé.")] == [self._spelled("abé"), "."]
+
+    def _spelled(self, word: str) -> str:
+        return word if word.isascii() else "".join(self.letters[b] for b in word.encode())
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+        """Encode words one by one; plain ones go straight to the model, which is several times faster."""
+        model, found = self.tokenizer.model, []
+        for word in words:
+            plain = PLAIN.fullmatch(word.lower()) if self.direct else None
+            if plain:
+                found.append([t.id for part in plain.groups() if part for t in model.tokenize(self._spelled(part))])
+            else:
+                found.append(self.tokenizer.encode(word, add_special_tokens=False).ids)
         return np.array([i for ids in found for i in ids], np.int64), np.array([len(x) for x in found], np.int64)
 
-    def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and the number of ids of each."""
-        words, at = [], [0]
-        for text in texts:
-            words += text.replace("\n", " ").split(" ")
-            at.append(len(words))
-        rows = self.table.look_up(words)
+        lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = lists.flatten().dictionary_encode()
+        rows = self.table.look_up(words.dictionary.to_pylist())[np.asarray(words.indices)]
+        at = np.append(0, np.cumsum(np.asarray(lists.value_lengths())))
         ids = self.table.gather(rows)
         ends = np.append(0, np.cumsum(self.table.counts[rows]))[at]
         return np.insert(ids, ends[1:], end), np.diff(ends) + 1
@@ -160,8 +184,8 @@ def write_store(docs: DataFrame, path: str, folder: str, end: int) -> DataFrame:
             ids = np.asarray(batch.column("doc_id"))
             new = np.append(ids[0] != last, ids[1:] != ids[:-1])
             last = ids[-1]
-            texts = batch.column("text").filter(pa.array(new)).fill_null("").to_pylist()
-            if not texts:
+            texts = batch.column("text").filter(pa.array(new)).fill_null("")
+            if not len(texts):
                 continue
             tokens, counts = words.encode(texts, end)
             if sink is None:

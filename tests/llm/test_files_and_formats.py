@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import tempfile
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tallybook.llm import bpe, chat, leaks, token_store, web_pages
+from tallybook.llm import bpe, chat, leaks, pieces, token_store, web_pages
 from tallybook.llm.components import components
 
 # Pieces that texts are made of at random: odd spacing, scripts, marks and special tokens.
@@ -82,6 +83,28 @@ def test_chat_turns_round_trip(spark):
     assert {r.conv_id: (r.n_turns, r.loss_chars) for r in chat.read_back(formatted).collect()} == {1: (3, 7), 2: (2, 0), 3: (1, 1)}
 
 
+def test_conversation_digests_match_the_turns(spark):
+    # Made-up chat turns; one conversation has no id.
+    turns = [(c, t, role, f"{role} <says> \\ {c}é{t}") for c in (None, 4, 5) for t, role in enumerate(["user", "assistant"] * 3)]
+    got = chat.read_back(chat.format_turns(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))).collect()
+    assert len(got) == 3
+    for r in got:
+        own = [x for x in turns if x[0] == r.conv_id]
+        learned = "".join(x[3] for x in own if x[2] == "assistant")
+        assert r.turns_sha256 == hashlib.sha256("".join(f"{x[2]}\n{x[3]}\n" for x in own).encode()).hexdigest()
+        assert (r.loss_chars, r.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+
+
+def test_remembered_pieces_start_anew_when_they_are_many(monkeypatch):
+    monkeypatch.setattr(pieces, "LIMIT", 20)
+    table = pieces.PieceTable(lambda new: (np.array([ord(c) for p in new for c in p], np.int64), np.array([len(p) for p in new])))
+    rng = random.Random(6)
+    for _ in range(50):
+        batch = ["".join(rng.choices("abc", k=rng.randrange(4))) for _ in range(10)]
+        assert "".join(map(chr, table.gather(table.look_up(batch)))) == "".join(batch)
+        assert len(table.place) <= 30
+
+
 def test_main_text(spark):
     pages = [
         (1, "http://a.example/1", "<header>Site</header><main><h1>T &amp; x</h1><p>One <a href=x>link</a>,<br>two<p>Three<ul><li>a<li>b</ul>"
@@ -111,6 +134,14 @@ def test_boxes_that_a_site_repeats_inside_articles_are_removed(spark):
         assert got[10 + i] == f"This whole story was copied many times over. {i}"
 
 
+def test_paragraphs_may_recur_in_articles(spark):
+    # Made-up pages: every story ends with the same sentence, and a box without a telling name recurs.
+    story = "<article><p>Story {0}.</p><div><p>Please send us your letters soon.</p></div><p>And so they lived happily ever after.</p></article>"
+    pages = [(i, f"http://a.example/{i}", story.format(i)) for i in range(10)]
+    got = web_pages.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.text for r in got} == {f"Story {i}. And so they lived happily ever after." for i in range(10)}
+
+
 def test_names_alone_drop_nothing_inside_articles(spark):
     # Made-up pages; only the share box recurs.
     story = (

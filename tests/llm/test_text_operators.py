@@ -210,6 +210,28 @@ def test_identifiers_are_learned_from_context_and_redacted(spark):
     assert clean[0] == "Please charge account number [CARD] today"
 
 
+def test_keys_are_found_behind_a_word_that_assigns_them(spark):
+    # All keys are random and made up for the test. Other words differ from text to text.
+    rng = random.Random(9)
+    keys = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(12)]
+    texts = [f'word{"abcdefghijkl"[i]} token = "{key}" end' for i, key in enumerate(keys)] + ['again token = "8812-K9" end', "a token 1234567 of thanks"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in personal_data.redact(docs).orderBy("doc_id").collect()]
+    assert all('token = "[ID]" end' in t for t in clean[:-1])
+    assert clean[-1] == texts[-1]
+
+
+def test_stages_keep_columns_with_the_names_of_their_own(spark):
+    names = ["n_words", "kept", "spans", "row_key", "others", "removed_lines", "base", "n"]
+    text = "Write to someone@mail.example about the ten words that this text needs, please"
+    docs = spark.createDataFrame([(1, text, "a", *names)], "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    for stage in (quality.clean_documents, personal_data.redact):
+        left = stage(docs)
+        assert left.columns == docs.columns
+        assert list(left.first())[3:] == names
+    assert "[EMAIL]" in left.first().text
+
+
 def test_learned_identifiers_lead_to_new_contexts(spark):
     # All addresses and numbers are made up; no known format ever follows "employee number".
     texts = [f"Please note account number user{i}@mail.example today" for i in range(12)]
