@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.parsing import parse_amount, strip_space
 from tallybook.operators.entries import max_entry_id, number_new_entries
-from tallybook.operators.replay import replay_changes
-from tallybook.schema import CHANGE_COLUMNS, EXPENSE, INCOME, UNCATEGORIZED
+from tallybook.operators.replay import apply_edits, with_appends
+from tallybook.schema import EXPENSE, INCOME, UNCATEGORIZED
 
 ENTRY_COMMAND = r"(?sU)\A!(expense|income)\s+(\S+)(.*)\z"
 CATEGORY_COMMAND = r'(?sU)\A!category\s+([+-]?[0-9]+)\s+(?:"([^"]*)"|([^\s"]\S*))'
@@ -78,7 +78,5 @@ def message_ingest(ledger: DataFrame, messages: DataFrame, issued: Column | None
     appends = number_new_entries(
         changes.where(F.col("op") == "append").drop("entry_id"), max_entry_id(ledger) if issued is None else issued
     )
-    log = appends.select(*CHANGE_COLUMNS).unionByName(
-        changes.where(F.col("op") == "set_category").select(*CHANGE_COLUMNS)
-    )
-    return replay_changes(ledger, log)
+    # Messages undo nothing and their entries have new ids, so every entry stays.
+    return apply_edits(with_appends(ledger, appends), changes)

@@ -1,42 +1,19 @@
 """Replaying an ordered change log of appends, category edits and undos.
 
-Per user, the present entries form a stack ordered by entry id: an append
-pushes (ids are normally issued in rising order), an undo pops the largest id,
-and an undo on an empty stack does nothing. With ``d = +1`` for an append and ``-1``
-for an undo, the stack depth after event i is
-
-    D_i = S_i - min(0, min_{j <= i} S_j),   S_i = n + d_1 + ... + d_i,
-
-where n is the user's number of stored entries. An entry pushed at event i
-survives iff no later event takes the depth below ``D_i``; the k-th stored
-entry (by id) survives iff the depth never falls below k.
-
-Prefix sums and minima are computed in seq-range buckets: inside a
-(user, bucket) block with a window, across a user's blocks over a table of
-at most one row per block. A user who sends a third of all changes is
-therefore spread over every bucket instead of one task.
-
-Where a user's ids did not arrive in rising order, the largest id need not be
-the latest. The few users concerned are replayed step by step with a heap.
-
-A surviving entry is present from its append to the end, so the category
-edits that reach it are exactly those sent after its append; the newest of
-them wins.
+Undos are matched with the entries that they remove first (see ``undo``). Each
+entry is then present from its append to its removal, or to the end, and only
+the category edits sent in between reach it.
 """
 
 from __future__ import annotations
 
-import heapq
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.operators.ordering import KEYS_PER_BUCKET, dense_position, key_bucket
+from tallybook.operators.ordering import KEYS_PER_BUCKET, key_bucket
+from tallybook.operators.undo import PART, match_undos
 from tallybook.schema import CHANGE_COLUMNS, LEDGER_COLUMNS
 
-PAYLOAD = ["amount", "description", "category", "txn_type", "ts"]
-
 
 def first_appends(changes: DataFrame, ledger: DataFrame, retired: DataFrame | None = None) -> DataFrame:
     """Appends that take effect: the first per entry id, for ids never present.
@@ -54,129 +31,27 @@ def first_appends(changes: DataFrame, ledger: DataFrame, retired: DataFrame | No
     return first.join(taken, "entry_id", "left_anti")
 
 
-def _stack_events(appends: DataFrame, changes: DataFrame) -> DataFrame:
-    pushes = appends.select("user_id", "seq", F.lit(1).alias("d"), "entry_id", *PAYLOAD)
-    pops = changes.where(F.col("op") == "undo").select(
-        "user_id",
-        "seq",
-        F.lit(-1).alias("d"),
-        F.lit(None).cast("bigint").alias("entry_id"),
-        *[F.lit(None).cast(t).alias(c) for c, t in zip(PAYLOAD, ["decimal(18,4)", "string", "string", "string", "timestamp_ntz"])],
-    )
-    return pushes.unionByName(pops)
-
-
-def stack_depths(events: DataFrame, stored: DataFrame, keys_per_bucket: int = KEYS_PER_BUCKET):
-    """Depth after each event and whether a pushed entry survives.
+def with_appends(ledger: DataFrame, appends: DataFrame) -> DataFrame:
+    """All entries that are ever present, with the ``seq`` of their append as ``added_seq`` (null if stored before)."""
+    stored = ledger.select(*LEDGER_COLUMNS, F.lit(None).cast("bigint").alias("added_seq"))
+    return stored.unionByName(appends.select(*LEDGER_COLUMNS, F.col("seq").alias("added_seq")))
 
-    Returns (events with ``depth`` and ``survives``, per-user ``floor``: the
-    lowest depth the user's stack reaches, stored entries included).
-    """
-    ev = events.withColumn("b", key_bucket("seq", keys_per_bucket))
-    block = ["user_id", "b"]
-    ahead = Window.partitionBy(*block).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    ev = ev.withColumn("p", F.sum("d").over(ahead)).withColumn("pm", F.min("p").over(ahead))
-
-    blocks = ev.groupBy(*block).agg(F.sum("d").alias("tot"), F.min("p").alias("mn"))
-    before = Window.partitionBy("user_id").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        blocks.join(stored, "user_id", "left")
-        .withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
-        .withColumn("off", F.coalesce(F.sum("tot").over(before), F.lit(0)))
-        .withColumn("low_before", F.min(F.col("off") + F.col("mn")).over(before))
-        .select(*block, "n", "off", "low_before")
-    )
-    ev = ev.join(blocks, block)
-    low = F.least(F.lit(0), F.coalesce(F.col("low_before"), F.lit(0)), F.col("off") + F.col("pm"))
-    ev = ev.withColumn(
-        "depth", F.col("n") + F.col("off") + F.col("p") - F.least(F.lit(0), F.col("n") + low)
-    ).drop("p", "pm", "off", "low_before")
-    # The depths feed three branches below; store them once in the cluster's
-    # checkpoint folder instead of recomputing the scans in each branch.
-    ev = ev.checkpoint(eager=True)
-
-    behind = Window.partitionBy(*block).orderBy(F.desc("seq")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ev = ev.withColumn("later_here", F.min("depth").over(behind))
-    block_min = ev.groupBy(*block).agg(F.min("depth").alias("bm"), F.first("n").alias("n"))
-    after = Window.partitionBy("user_id").orderBy(F.desc("b")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    block_min = block_min.withColumn("later_blocks", F.min("bm").over(after))
-    ev = ev.join(block_min.select(*block, "later_blocks"), block)
-    later = F.least(F.col("later_here"), F.col("later_blocks"))
-    ev = ev.withColumn("survives", later.isNull() | (later >= F.col("depth")))
-    floors = block_min.groupBy("user_id").agg(
-        F.least(F.first("n"), F.min("bm")).alias("floor"), F.first("n").alias("n")
-    )
-    return ev, floors
-
-
-def out_of_order_users(appends: DataFrame, base: DataFrame, keys_per_bucket: int = KEYS_PER_BUCKET) -> DataFrame:
-    """Users with an append whose id is below one they had before."""
-    block = ["user_id", "b"]
-    inside = Window.partitionBy(*block).orderBy("seq")
-    blocks = (
-        appends.select("user_id", "seq", "entry_id", key_bucket("seq", keys_per_bucket).alias("b"))
-        .withColumn("falls", F.lag("entry_id").over(inside) > F.col("entry_id"))
-        .groupBy(*block)
-        .agg(F.max("falls").alias("falls"), F.min("entry_id").alias("low"), F.max("entry_id").alias("high"))
-    )
-    stored = base.groupBy("user_id").agg(F.max("entry_id").alias("top"))
-    before = Window.partitionBy("user_id").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.col("low") < F.greatest(F.max("high").over(before), F.col("top"))
-    checked = blocks.join(stored, "user_id", "left").withColumn("below", below)
-    return checked.where(F.coalesce("falls", F.lit(False)) | F.coalesce("below", F.lit(False))).select("user_id").distinct()
-
-
-def _heap_survivors(events: pd.DataFrame) -> pd.DataFrame:
-    """The ids of one user that are left after all events; stored entries have no seq."""
-    heap: list[int] = []
-    for push, entry_id in events.sort_values("seq", na_position="first")[["push", "entry_id"]].itertuples(index=False):
-        if push:
-            heapq.heappush(heap, -int(entry_id))
-        elif heap:
-            heapq.heappop(heap)
-    return pd.DataFrame({"entry_id": [-x for x in heap]}, dtype="int64")
-
-
-def _present_by_heap(base: DataFrame, appends: DataFrame, undos: DataFrame) -> DataFrame:
-    """Entries left at the end, for ids in any order."""
-    entries = base.withColumn("added_seq", F.lit(None).cast("bigint")).unionByName(
-        appends.select(*LEDGER_COLUMNS, F.col("seq").alias("added_seq"))
-    )
-    # An undo without an id of its own carries 0, which keeps the column whole.
-    events = entries.select("user_id", F.col("added_seq").alias("seq"), F.lit(True).alias("push"), "entry_id").unionByName(
-        undos.select("user_id", "seq", F.lit(False).alias("push"), F.lit(0).cast("bigint").alias("entry_id"))
-    )
-    left = events.groupBy("user_id").applyInPandas(_heap_survivors, "entry_id bigint")
-    return entries.join(left, "entry_id", "left_semi")
 
+def _edits(changes: DataFrame) -> DataFrame:
+    return changes.where((F.col("op") == "set_category") & F.col("entry_id").isNotNull())
 
-def _present_by_depth(base: DataFrame, appends: DataFrame, undos: DataFrame, keys_per_bucket: int) -> DataFrame:
-    """Entries left at the end, for users whose ids rise with ``seq``."""
-    events = _stack_events(appends, undos)
-    stored = base.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    ev, floors = stack_depths(events, stored, keys_per_bucket)
 
-    # Stored entries: the user's (n - floor) highest ids are popped.
-    popped = floors.where(F.col("floor") < F.col("n")).select(
-        "user_id", (F.col("n") - F.col("floor")).alias("popped")
-    )
-    exposed = base.select("user_id", "entry_id").join(popped, "user_id", "left_semi")
-    ranked = dense_position(
-        exposed, "entry_id", group_by=["user_id"], descending=True, out="from_top",
-        keys_per_bucket=keys_per_bucket,
-    )
-    gone = ranked.join(popped, "user_id").where(F.col("from_top") <= F.col("popped"))
-    kept_stored = base.join(gone.select("entry_id"), "entry_id", "left_anti").withColumn(
-        "added_seq", F.lit(None).cast("bigint")
-    )
-    kept_new = ev.where((F.col("d") == 1) & F.col("survives")).select(
-        *LEDGER_COLUMNS, F.col("seq").alias("added_seq")
+def apply_edits(entries: DataFrame, changes: DataFrame) -> DataFrame:
+    """Entries with the newest category edit sent after their append, in ledger columns."""
+    edits = _edits(changes).select("seq", "entry_id", F.col("category").alias("new_category"))
+    reach = (
+        edits.join(entries.select("entry_id", "added_seq"), "entry_id")
+        .where(F.col("added_seq").isNull() | (F.col("seq") > F.col("added_seq")))
+        .groupBy("entry_id")
+        .agg(F.max_by("new_category", "seq").alias("new_category"), F.count(F.lit(1)).alias("hits"))
     )
-    return kept_stored.unionByName(kept_new)
+    category = F.when(F.col("hits").isNotNull(), F.col("new_category")).otherwise(F.col("category")).alias("category")
+    return entries.join(reach, "entry_id", "left").select(*[category if c == "category" else c for c in LEDGER_COLUMNS])
 
 
 def rejected_appends(changes: DataFrame) -> DataFrame:
@@ -188,6 +63,7 @@ def replay_changes(
     ledger: DataFrame,
     changes: DataFrame,
     retired: DataFrame | None = None,
+    part: int = PART,
     keys_per_bucket: int = KEYS_PER_BUCKET,
 ) -> DataFrame:
     """The ledger left after applying ``changes`` in ``seq`` order.
@@ -198,34 +74,63 @@ def replay_changes(
     the largest id, if any. Other ops change nothing.
     """
     base = ledger.select(*LEDGER_COLUMNS)
-    appends = first_appends(changes, base, retired)
+    appends = first_appends(changes, base, retired).checkpoint()
+    removed = match_undos(base, appends, changes.where(F.col("op") == "undo"), part, keys_per_bucket)
+    present = with_appends(base, appends).join(removed.select("entry_id"), "entry_id", "left_anti")
+    return apply_edits(present, changes)
+
+
+def _before(events: DataFrame, keys_per_bucket: int) -> DataFrame:
+    """Add ``old``: the state that an entry's previous event left, taken in ranges of ``seq`` first.
+
+    An entry that is edited over and over is thereby spread over many tasks.
+    """
+    events = events.withColumn("b", key_bucket("seq", keys_per_bucket))
+    inside = Window.partitionBy("entry_id", "b").orderBy("seq")
+    blocks = events.groupBy("entry_id", "b").agg(F.max_by("state", "seq").alias("state"))
+    earlier = F.lag("state").over(Window.partitionBy("entry_id").orderBy("b")).alias("before")
+    joined = events.join(blocks.select("entry_id", "b", earlier), ["entry_id", "b"])
+    return joined.withColumn("old", F.coalesce(F.lag("state").over(inside), "before")).drop("b", "before")
+
+
+def audit_changes(ledger: DataFrame, changes: DataFrame, part: int = PART, keys_per_bucket: int = KEYS_PER_BUCKET) -> DataFrame:
+    """What each change did to the ledger: seq, user_id, op, outcome, entry_id, old_category.
+
+    Appends are 'added', or fail with 'no_id' or 'duplicate_id'; category edits
+    are 'edited' or meet 'no_entry'; undos are 'removed', or 'nothing_to_undo'.
+    Other ops are 'ignored'. ``entry_id`` is the entry that was changed, and
+    ``old_category`` what it had just before it was edited or removed.
+    """
+    appends = first_appends(changes, ledger).checkpoint()
     undos = changes.where(F.col("op") == "undo")
-    odd = out_of_order_users(appends, base, keys_per_bucket).checkpoint(eager=True)
-    if odd.isEmpty():
-        present = _present_by_depth(base, appends, undos, keys_per_bucket)
-    else:
-        rest = [df.join(odd, "user_id", "left_anti") for df in (base, appends, undos)]
-        those = [df.join(odd, "user_id", "left_semi") for df in (base, appends, undos)]
-        present = _present_by_depth(*rest, keys_per_bucket).unionByName(_present_by_heap(*those))
-
-    edits = changes.where((F.col("op") == "set_category") & F.col("entry_id").isNotNull()).select(
-        "seq", "entry_id", F.col("category").alias("new_category")
-    )
-    reach = (
-        edits.join(present.select("entry_id", "added_seq"), "entry_id")
-        .where(F.col("added_seq").isNull() | (F.col("seq") > F.col("added_seq")))
-        .groupBy("entry_id")
-        .agg(F.max_by("new_category", "seq").alias("new_category"), F.count(F.lit(1)).alias("hits"))
-    )
-    out = present.join(reach, "entry_id", "left")
-    return out.select(
-        *[
-            F.when(F.col("hits").isNotNull(), F.col("new_category")).otherwise(F.col("category")).alias("category")
-            if c == "category"
-            else F.col(c)
-            for c in LEDGER_COLUMNS
-        ]
-    )
+    removed = match_undos(ledger, appends, undos, part, keys_per_bucket).checkpoint()
+
+    life = with_appends(ledger, appends).select("entry_id", "category", "added_seq")
+    edits = _edits(changes).select("seq", "entry_id", "category")
+    touched = edits.select("entry_id").unionByName(removed.select("entry_id")).distinct()
+    life = life.join(touched, "entry_id", "left_semi").join(removed.withColumnRenamed("seq", "removed_seq"), "entry_id", "left")
+    present = (F.coalesce(F.col("seq") > F.col("added_seq"), F.lit(True))) & F.coalesce(F.col("seq") < F.col("removed_seq"), F.lit(True))
+    reached = edits.join(life.drop("category"), "entry_id").where(present)
+
+    # A category may be null, so states are wrapped.
+    state = F.struct("category").alias("state")
+    start = life.select("entry_id", F.coalesce("added_seq", F.lit(-(1 << 62))).alias("seq"), state)
+    end = removed.select("entry_id", "seq", F.struct(F.lit(None).cast("string").alias("category")).alias("state"))
+    events = start.unionByName(reached.select("entry_id", "seq", state)).unionByName(end)
+    done = _before(events, keys_per_bucket).select("seq", F.col("entry_id").alias("hit"), F.col("old.category").alias("old_category"))
+    added = appends.select("seq", F.col("entry_id").alias("hit"), F.lit(None).cast("string").alias("old_category"))
+    edited_or_removed = done.join(changes.where(F.col("op") != "append").select("seq"), "seq", "left_semi")
+
+    unusable = F.when(F.col("entry_id").isNull(), "no_id").otherwise("duplicate_id")
+    outcome = F.lit("ignored")
+    for op, worked, failed in (
+        ("append", "added", unusable),
+        ("set_category", "edited", F.lit("no_entry")),
+        ("undo", "removed", F.lit("nothing_to_undo")),
+    ):
+        outcome = F.when(F.col("op") == op, F.when(F.col("hit").isNull(), failed).otherwise(F.lit(worked))).otherwise(outcome)
+    joined = changes.select("seq", "user_id", "op", "entry_id").join(added.unionByName(edited_or_removed), "seq", "left")
+    return joined.select("seq", "user_id", "op", outcome.alias("outcome"), F.col("hit").alias("entry_id"), "old_category")
 
 
 def issued_ids(ledger: DataFrame, changes: DataFrame) -> DataFrame:

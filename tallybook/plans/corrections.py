@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybook.operators import corrections as C
 from tallybook.operators import messages as M
-from tallybook.operators.replay import rejected_appends
+from tallybook.operators.replay import audit_changes, rejected_appends
 from tallybook.operators.replay import replay_changes as _replay
 from tallybook.plans.common import new_snapshot_path, read_high_water, read_snapshot, write_snapshot
 from tallybook.sources.tables import ledger, read_table
@@ -58,6 +58,11 @@ def replay_changes(spark: SparkSession, folder: str) -> DataFrame:
     return read_snapshot(spark, path)
 
 
+def change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What every change of the log did, to explain missing, removed or recategorized entries."""
+    return audit_changes(ledger(spark, folder), read_table(spark, folder, "ledger_changes"))
+
+
 def changes_from_messages(spark: SparkSession, folder: str) -> DataFrame:
     return M.changes_from_messages(read_table(spark, folder, "chat_messages"))
 

@@ -2,39 +2,54 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
+import heapq
 import os
+import random
 from decimal import Decimal
 
 import pandas as pd
 import pytest
 
-from tallybook.operators.replay import rejected_appends, replay_changes
+from tallybook.operators.replay import audit_changes, rejected_appends, replay_changes
 from tallybook.schema import LEDGER_CHANGES_SCHEMA, LEDGER_SCHEMA
 from tallybook.sources.tables import read_table
 from tests.conftest import bag
 
 
-def model(ledger: pd.DataFrame, changes: pd.DataFrame) -> list[tuple]:
+def model(ledger: pd.DataFrame, changes: pd.DataFrame) -> tuple[list[tuple], list[tuple]]:
+    """The entries left, and what every change did."""
     present = {int(r.entry_id): r._asdict() for r in ledger.itertuples(index=False)}
-    ever = set(present)
+    ids = collections.defaultdict(list)
+    for i, r in present.items():
+        heapq.heappush(ids[r["user_id"]], -i)
+    ever, audit = set(present), []
     for c in changes.sort_values("seq").itertuples(index=False):
+        outcome, hit, old = "ignored", None, None
+        eid = None if pd.isna(c.entry_id) else int(c.entry_id)
         if c.op == "append":
-            if pd.isna(c.entry_id) or int(c.entry_id) in ever:
-                continue
-            eid = int(c.entry_id)
-            ever.add(eid)
-            present[eid] = dict(entry_id=eid, user_id=c.user_id, amount=c.amount, description=c.description,
-                                category=c.category, txn_type=c.txn_type, ts=c.ts)
+            outcome = "no_id" if eid is None else "duplicate_id" if eid in ever else "added"
+            if outcome == "added":
+                hit = eid
+                ever.add(eid)
+                heapq.heappush(ids[c.user_id], -eid)
+                present[eid] = dict(entry_id=eid, user_id=c.user_id, amount=c.amount, description=c.description,
+                                    category=c.category, txn_type=c.txn_type, ts=c.ts)
         elif c.op == "set_category":
-            if not pd.isna(c.entry_id) and int(c.entry_id) in present:
-                present[int(c.entry_id)]["category"] = c.category
+            outcome = "edited" if eid in present else "no_entry"
+            if outcome == "edited":
+                hit, old = eid, present[eid]["category"]
+                present[eid]["category"] = c.category
         elif c.op == "undo":
-            mine = [e for e, r in present.items() if r["user_id"] == c.user_id]
-            if mine:
-                del present[max(mine)]
+            outcome = "removed" if ids[c.user_id] else "nothing_to_undo"
+            if outcome == "removed":
+                hit = -heapq.heappop(ids[c.user_id])
+                old = present.pop(hit)["category"]
+        audit.append((c.seq, c.user_id, c.op, outcome, hit, old if isinstance(old, str) else None))
     cols = ["entry_id", "user_id", "amount", "description", "category", "txn_type", "ts"]
-    return [tuple(None if (not isinstance(r[c], str) and pd.isna(r[c])) else r[c] for c in cols) for r in present.values()]
+    left = [tuple(None if (not isinstance(r[c], str) and pd.isna(r[c])) else r[c] for c in cols) for r in present.values()]
+    return left, audit
 
 
 def _norm(rows):
@@ -62,10 +77,11 @@ def test_stack_edge_cases(spark):
     rows = [(s, op, u, e, Decimal(1) if op == "append" else None, "d" if op == "append" else None,
              f"cat{s}", "Expense" if op == "append" else None, t) for s, op, u, e in log]
     changes = spark.createDataFrame(rows, LEDGER_CHANGES_SCHEMA)
-    got = replay_changes(ledger, changes, keys_per_bucket=3)
-    want = model(ledger.toPandas(), changes.toPandas())
+    got = replay_changes(ledger, changes, part=2, keys_per_bucket=3)
+    want, audit = model(ledger.toPandas(), changes.toPandas())
     assert bag(got.collect()) == bag(_norm(want))
     assert {r.entry_id for r in got.collect()} == {3, 6, 7}
+    assert bag(audit_changes(ledger, changes, part=2, keys_per_bucket=3).collect()) == bag(audit)
 
 
 def test_undo_removes_the_largest_id_when_ids_arrive_out_of_order(spark):
@@ -85,6 +101,24 @@ def test_replay_matches_model_on_tables(spark, data_dir, folder):
     base = os.path.join(data_dir, folder)
     ledger = read_table(spark, base, "ledger_entries")
     changes = read_table(spark, base, "ledger_changes")
-    got = replay_changes(ledger, changes, keys_per_bucket=500)
-    want = model(ledger.toPandas(), changes.toPandas())
+    got = replay_changes(ledger, changes, part=50, keys_per_bucket=500)
+    want, audit = model(ledger.toPandas(), changes.toPandas())
     assert bag(got.collect()) == bag(_norm(want))
+    assert bag(audit_changes(ledger, changes, part=50, keys_per_bucket=500).collect()) == bag(audit)
+
+
+def test_one_user_with_most_changes_and_ids_in_any_order(spark):
+    # Made-up log: user "a" sends nine of ten changes, and edits one entry over and over.
+    rng = random.Random(4)
+    t = dt.datetime(2025, 1, 1)
+    ids = rng.sample(range(1000), 500)
+    ledger = spark.createDataFrame([(i, "a" if k % 10 else "b", None, "x", None, "Expense", t) for k, i in enumerate(ids[:200])], LEDGER_SCHEMA)
+    log = []
+    for seq in range(900):
+        op = rng.choice(["append", "undo", "undo", "set_category"])
+        eid = {"append": rng.choice(ids), "undo": None, "set_category": rng.choice([*ids, *[min(ids)] * 500])}[op]
+        log.append((seq * 7, op, "b" if seq % 10 == 0 else "a", eid, None, None, rng.choice([None, "A", "B"]), None, t))
+    changes = spark.createDataFrame(log, LEDGER_CHANGES_SCHEMA).repartition(5)
+    want, audit = model(ledger.toPandas(), changes.toPandas())
+    assert bag(replay_changes(ledger, changes, part=8, keys_per_bucket=100).collect()) == bag(_norm(want))
+    assert bag(audit_changes(ledger, changes, part=8, keys_per_bucket=100).collect()) == bag(audit)
