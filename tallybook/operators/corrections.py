@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.ordering import dense_position
+from tallybook.operators.ordering import KEYS_PER_BUCKET, dense_position, rows_at
 from tallybook.schema import LEDGER_COLUMNS
 
 
@@ -60,6 +60,18 @@ def rejected_edits(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     return missing.select("seq", "user_id", "entry_id", "category", reason.alias("reason"))
 
 
+def edits_by_position(ledger: DataFrame, edits: DataFrame, keys_per_bucket: int = KEYS_PER_BUCKET) -> DataFrame:
+    """Category edits that name an entry by its row number: entry_id, position, user_id, old_category, category.
+
+    ``edits`` has seq, position and category. The newest edit of a position
+    holds; positions that the ledger doesn't have are left out.
+    """
+    latest = edits.groupBy("position").agg(F.max_by("category", "seq").alias("new_category"))
+    entries = ledger.select("entry_id", "user_id", F.col("category").alias("old_category"))
+    found = rows_at(entries, "entry_id", latest, keys_per_bucket)
+    return found.select("entry_id", "position", "user_id", "old_category", F.col("new_category").alias("category"))
+
+
 def undo_last(ledger: DataFrame, undos: DataFrame) -> DataFrame:
     """Entries removed by undo clicks: per user, one newest entry per click.
 

@@ -68,6 +68,28 @@ def changes_from_messages(messages: DataFrame) -> DataFrame:
     return entries.unionByName(edits).select(*CHANGE_ROW)
 
 
+def command_failures(messages: DataFrame) -> DataFrame:
+    """Commands without effect, and the first reason that applies: seq, user_id, ts, text, name, reason.
+
+    Reasons are 'leading_space', 'unknown_command' (case counts),
+    'missing_argument', 'bad_number' and 'open_quote'. Whether the entry of a
+    category command exists is not looked at.
+    """
+    text, name = F.col("text"), F.col("name")
+    number = F.regexp_extract(text, r"(?U)\A!\S+\s+(\S+)", 1)
+    entry_id = F.when(number.rlike(r"\A[+-]?[0-9]+\z"), number.try_cast("bigint"))
+    reason = (
+        F.when(text.rlike(r"(?U)\A\s"), "leading_space")
+        .when(name.isin("balance", "help"), None)
+        .when(~name.isin("expense", "income", "category"), "unknown_command")
+        .when(~text.rlike(r"(?U)\A!\S+\s+\S+\s+\S"), "missing_argument")
+        .when(F.when(name == "category", entry_id.isNull()).otherwise(parse_amount(number).isNull()), "bad_number")
+        .when((name == "category") & text.rlike(r'(?U)\A!\S+\s+\S+\s+"[^"]*\z'), "open_quote")
+    )
+    commands = messages.where(text.rlike(r"(?U)\A\s*!")).withColumn("name", F.regexp_extract(text, r"(?U)\A\s*!(\S*)", 1))
+    return commands.select("seq", "user_id", "ts", "text", "name", reason.alias("reason")).where("reason is not null")
+
+
 def message_ingest(ledger: DataFrame, messages: DataFrame, issued: Column | None = None) -> DataFrame:
     """The ledger after applying the prefix commands found in ``messages``.
 

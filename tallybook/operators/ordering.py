@@ -66,3 +66,23 @@ def dense_position(
     )
     drop = ["_offset"] + (["_bucket"] if bucket_by is None else [])
     return positioned.drop(*drop)
+
+
+def rows_at(df: DataFrame, key: str, positions: DataFrame, keys_per_bucket: int = KEYS_PER_BUCKET) -> DataFrame:
+    """The rows at given positions: the columns of ``df``, then those of ``positions``.
+
+    ``positions`` has unique numbers in ``position``; 1 is the row with the
+    smallest ``key``, a unique integer. Positions beyond the rows are left out.
+    Only the ranges of keys that hold a wanted row are numbered.
+    """
+    counts = df.groupBy(key_bucket(key, keys_per_bucket).alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    ranges = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    # A range spans at most two blocks of as many positions as it may hold.
+    block = F.explode(F.sequence(F.floor((F.col("_offset") + 1) / keys_per_bucket), F.floor((F.col("_offset") + F.col("_n")) / keys_per_bucket)))
+    wanted = positions.withColumn("_block", F.floor(F.col("position") / keys_per_bucket)).join(ranges.withColumn("_block", block), "_block")
+    place = F.col("position") - F.col("_offset")
+    wanted = wanted.withColumn("_place", place).filter((F.col("_place") >= 1) & (F.col("_place") <= F.col("_n"))).drop("_block", "_n", "_offset")
+    inside = Window.partitionBy("_bucket").orderBy(key)
+    touched = df.withColumn("_bucket", key_bucket(key, keys_per_bucket)).join(wanted.select("_bucket").distinct(), "_bucket", "left_semi")
+    return touched.withColumn("_place", F.row_number().over(inside)).join(wanted, ["_bucket", "_place"]).drop("_bucket", "_place")

@@ -9,6 +9,7 @@ from tallybook.operators import corrections as C
 from tallybook.operators import messages as M
 from tallybook.operators.replay import audit_changes, rejected_appends
 from tallybook.operators.replay import replay_changes as _replay
+from tallybook.operators.spellings import canonical_categories, suggest_categories, with_canonical_categories
 from tallybook.plans.common import new_snapshot_path, read_high_water, read_snapshot, write_snapshot
 from tallybook.sources.tables import ledger, read_table
 
@@ -58,6 +59,43 @@ def replay_changes(spark: SparkSession, folder: str) -> DataFrame:
     return read_snapshot(spark, path)
 
 
+def position_edits(ledger_df: DataFrame, edits: DataFrame) -> DataFrame:
+    """Apply category edits that name row numbers; write the edited ledger and the edits without a valid number.
+
+    Returns the edited entries. Rejects carry the highest valid number.
+    """
+    spark = ledger_df.sparkSession
+    path = new_snapshot_path(spark, "position-edits")
+    C.edits_by_position(ledger_df, edits).write.mode("errorifexists").parquet(f"{path}/edited")
+    edited = spark.read.parquet(f"{path}/edited")
+    applied = C.set_category(ledger_df, edited.select("entry_id", "category", F.lit(0).alias("seq")))
+    write_snapshot(applied, path, last_issued(ledger_df))
+    highest = ledger_df.count()
+    invalid = edits.where(~F.col("position").between(1, highest)).select("*", F.lit(1).alias("from"), F.lit(highest).alias("to"))
+    invalid.write.mode("errorifexists").parquet(f"{path}/rejected_edits")
+    return edited
+
+
+def category_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge category spellings, write the ledger with the merged ones, and list what became of each text."""
+    base = ledger(spark, folder)
+    path = new_snapshot_path(spark, "categories")
+    canonical_categories(base).write.mode("errorifexists").parquet(f"{path}/spellings")
+    spellings = spark.read.parquet(f"{path}/spellings")
+    write_snapshot(with_canonical_categories(base, spellings), path, last_issued(base))
+    return spellings
+
+
+def category_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """A category for every uncategorized entry that others like it give a clue to."""
+    return suggest_categories(ledger(spark, folder))
+
+
+def command_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Chat commands that had no effect, with the reason."""
+    return M.command_failures(read_table(spark, folder, "chat_messages"))
+
+
 def change_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What every change of the log did, to explain missing, removed or recategorized entries."""
     return audit_changes(ledger(spark, folder), read_table(spark, folder, "ledger_changes"))
