@@ -133,7 +133,33 @@ def audit_changes(ledger: DataFrame, changes: DataFrame, part: int = PART, keys_
     return joined.select("seq", "user_id", "op", outcome.alias("outcome"), F.col("hit").alias("entry_id"), "old_category")
 
 
-def issued_ids(ledger: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every id that was present at some point: stored ids and effective appends."""
-    appends = changes.where((F.col("op") == "append") & F.col("entry_id").isNotNull())
-    return ledger.select("entry_id").unionByName(appends.select("entry_id")).distinct()
+def net_changes(
+    ledger: DataFrame,
+    changes: DataFrame,
+    retired: DataFrame | None = None,
+    part: int = PART,
+    keys_per_bucket: int = KEYS_PER_BUCKET,
+) -> DataFrame:
+    """How the ledger differs after a change log: one row per entry, in ledger columns, with effect and old_category.
+
+    Entries are 'added', 'removed' or 'recategorized'; those that came and went
+    are 'passed'. The result is as small as the log, whatever the ledger's size.
+    """
+    appends = first_appends(changes, ledger, retired).checkpoint()
+    gone = match_undos(ledger, appends, changes.where(F.col("op") == "undo"), part, keys_per_bucket).select("entry_id").checkpoint()
+    named = _edits(changes).select("entry_id").unionByName(gone).distinct()
+    stored = ledger.select(*LEDGER_COLUMNS).join(named, "entry_id", "left_semi").checkpoint()
+    stayed = stored.join(gone, "entry_id", "left_anti")
+    edited = apply_edits(with_appends(stayed, appends.limit(0)), changes)
+    edited = edited.join(stayed.select("entry_id", F.col("category").alias("old_category")), "entry_id")
+    new = apply_edits(with_appends(stored.limit(0), appends), changes)
+    parts = {
+        "added": new.join(gone, "entry_id", "left_anti"),
+        "passed": new.join(gone, "entry_id", "left_semi"),
+        "removed": stored.join(gone, "entry_id", "left_semi"),
+        "recategorized": edited.where(~F.col("category").eqNullSafe(F.col("old_category"))),
+    }
+    none = stored.limit(0).select("*", F.lit("").alias("effect"), F.lit(None).cast("string").alias("old_category"))
+    for effect, rows in parts.items():
+        none = none.unionByName(rows.withColumn("effect", F.lit(effect)), allowMissingColumns=True)
+    return none

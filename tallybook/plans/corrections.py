@@ -11,7 +11,9 @@ from tallybook.operators.replay import audit_changes, rejected_appends
 from tallybook.operators.replay import replay_changes as _replay
 from tallybook.operators.spellings import canonical_categories, suggest_categories, with_canonical_categories
 from tallybook.plans.common import new_snapshot_path, read_high_water, read_snapshot, write_snapshot
+from tallybook.session import fresh_folder
 from tallybook.sources.tables import ledger, read_table
+from tallybook.sources.versions import LedgerVersions
 
 
 def set_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,6 +98,13 @@ def command_failures(spark: SparkSession, folder: str) -> DataFrame:
     return M.command_failures(read_table(spark, folder, "chat_messages"))
 
 
+def snapshot_commit(spark: SparkSession, folder: str) -> DataFrame:
+    """Commit the change log as a new version of the ledger, and say what happened to each month."""
+    store = LedgerVersions(spark, fresh_folder(spark, "versions"))
+    store.create(ledger(spark, folder))
+    return store.commit(read_table(spark, folder, "ledger_changes"))
+
+
 def change_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What every change of the log did, to explain missing, removed or recategorized entries."""
     return audit_changes(ledger(spark, folder), read_table(spark, folder, "ledger_changes"))

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybook.operators.messages import changes_from_messages
-from tallybook.operators.replay import issued_ids, rejected_appends, replay_changes
-from tallybook.schema import CHANGE_COLUMNS, CHAT_MESSAGES_SCHEMA, LEDGER_CHANGES_SCHEMA, LEDGER_COLUMNS
+from tallybook.schema import CHANGE_COLUMNS, CHAT_MESSAGES_SCHEMA, LEDGER_CHANGES_SCHEMA
 from tallybook.session import fresh_folder
-from tallybook.sources.tables import ledger, read_if_present
+from tallybook.sources.tables import ledger
+from tallybook.sources.versions import LedgerVersions
 from tallybook.streaming.common import run_until_caught_up, table_stream
 
 
@@ -34,98 +33,16 @@ def stream_message_changes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/changes")
 
 
-class SnapshotStore:
-    """Versioned ledger snapshots under one folder, with a commit log.
+def start_apply_changes(changes: DataFrame, store: LedgerVersions, checkpoint: str, available_now: bool = True):
+    """Commit each micro-batch of the change log as a new version of the ledger.
 
-    Version ``v`` lives in ``<root>/v=<v>/``: ``entries``, and ``retired``,
-    the ids removed so far, which may never come back. ``<root>/changes``
-    keeps every change applied, by version, and ``<root>/rejected_appends`` those
-    that add no entry because they name none. A version counts only once
-    ``<root>/commits`` lists it, with the highest ``seq`` applied; rewriting
-    a version after a failure replaces it whole before it is committed.
+    The store must have a first version. A batch that is delivered again after
+    a failure is recognised by its number, and changes take effect in ``seq``
+    order whatever the batch boundaries.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _commits(self) -> DataFrame | None:
-        return read_if_present(self.spark, f"{self.root}/commits")
-
-    def latest(self) -> tuple[int | None, int | None]:
-        """(latest committed version, highest seq applied so far)."""
-        commits = self._commits()
-        if commits is None:
-            return None, None
-        row = commits.agg(F.max("version"), F.max("max_seq")).first()
-        return row[0], row[1]
-
-    def latest_version(self) -> int | None:
-        return self.latest()[0]
-
-    def committed(self, version: int) -> bool:
-        commits = self._commits()
-        return commits is not None and commits.where(F.col("version") == version).limit(1).count() > 0
-
-    def entries(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/v={version}/entries").select(*LEDGER_COLUMNS)
-
-    def retired(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/v={version}/retired")
-
-    def logged_changes(self, below_version: int) -> DataFrame:
-        log = self.spark.read.parquet(f"{self.root}/changes")
-        return log.where(F.col("version") < below_version).drop("version")
-
-    def write(self, version: int, entries: DataFrame, retired: DataFrame, changes: DataFrame | None, max_seq) -> None:
-        base = f"{self.root}/v={version}"
-        entries.write.mode("overwrite").parquet(f"{base}/entries")
-        retired.write.mode("overwrite").parquet(f"{base}/retired")
-        if changes is not None:
-            changes.write.mode("overwrite").parquet(f"{self.root}/changes/version={version}")
-            rejected_appends(changes).write.mode("overwrite").parquet(f"{self.root}/rejected_appends/version={version}")
-        self.spark.createDataFrame([(version, max_seq)], "version bigint, max_seq bigint").write.mode(
-            "append"
-        ).parquet(f"{self.root}/commits")
-
-
-def start_apply_changes(
-    spark: SparkSession,
-    changes: DataFrame,
-    start: DataFrame,
-    store: SnapshotStore,
-    checkpoint: str,
-    available_now: bool = True,
-):
-    """Apply each micro-batch of the change log to the latest snapshot.
-
-    Changes take effect in ``seq`` order whatever the micro-batch
-    boundaries: a batch that only holds newer changes is applied to the
-    latest snapshot; one that reaches back before changes already applied
-    makes the store replay its whole log from version 0. Version 0 is the
-    starting ledger.
-    """
-    if store.latest_version() is None:
-        store.write(0, start.select(*LEDGER_COLUMNS), spark.createDataFrame([], "entry_id bigint"), None, None)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if store.committed(version):
-            return
-        current, applied = store.latest()
-        batch = batch.select(*CHANGE_COLUMNS)
-        low, high = batch.agg(F.min("seq"), F.max("seq")).first()
-        if low is None:
-            return
-        if applied is None or low > applied:
-            entries, retired, log = store.entries(current), store.retired(current), batch
-        else:
-            entries, retired = store.entries(0), store.retired(0)
-            log = store.logged_changes(version).unionByName(batch)
-        nxt = replay_changes(entries, log, retired)
-        gone = issued_ids(entries, log).join(nxt.select("entry_id"), "entry_id", "left_anti")
-        top = high if applied is None else max(high, applied)
-        store.write(version, nxt, retired.unionByName(gone).distinct(), batch, top)
+        store.commit(batch.select(*CHANGE_COLUMNS), number=batch_id + 1)
 
     writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     if available_now:
@@ -133,10 +50,20 @@ def start_apply_changes(
     return writer.start()
 
 
-def stream_apply_changes(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ledger snapshot after the whole change log has streamed in."""
+def _streamed(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> LedgerVersions:
     work = fresh_folder(spark, "stream-changes")
-    store = SnapshotStore(spark, f"{work}/snapshots")
+    store = LedgerVersions(spark, f"{work}/ledger")
     stream = table_stream(spark, folder, "ledger_changes", LEDGER_CHANGES_SCHEMA, max_files_per_trigger)
-    run_until_caught_up(start_apply_changes(spark, stream, ledger(spark, folder), store, f"{work}/checkpoint"))
-    return store.entries(store.latest_version())
+    store.create(ledger(spark, folder))
+    run_until_caught_up(start_apply_changes(stream, store, f"{work}/checkpoint"))
+    return store
+
+
+def stream_apply_changes(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ledger after the whole change log has streamed in."""
+    return _streamed(spark, folder, max_files_per_trigger).entries()
+
+
+def stream_report_sums(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Entries and amounts per user, day, type and category, kept current by the change stream."""
+    return _streamed(spark, folder, max_files_per_trigger).sums()

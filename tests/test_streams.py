@@ -14,8 +14,9 @@ from tallybook.schema import ENTRY_REQUESTS_SCHEMA, LEDGER_CHANGES_SCHEMA
 from tallybook.operators.replay import replay_changes
 from tallybook.sources.tables import read_table
 from tallybook.streaming import requests as R
-from tallybook.streaming.changes import SnapshotStore, start_apply_changes, stream_apply_changes, stream_message_changes
+from tallybook.streaming.changes import start_apply_changes, stream_apply_changes, stream_message_changes
 from tallybook.streaming.common import folder_stream, read_latest, run_until_caught_up, start_update_log
+from tallybook.sources.versions import LedgerVersions, report_sums
 from tests.conftest import bag
 
 
@@ -83,10 +84,15 @@ def test_change_stream_equals_batch_replay(spark, data_dir):
     ledger = read_table(spark, base, "ledger_entries")
     changes = read_table(spark, base, "ledger_changes")
     landing = f"{work}/landing"
-    changes.repartitionByRange(4, "seq").write.parquet(landing)
-    store = SnapshotStore(spark, f"{work}/snap")
-    stream = folder_stream(spark, landing, LEDGER_CHANGES_SCHEMA, 1)
-    run_until_caught_up(start_apply_changes(spark, stream, ledger, store, f"{work}/ckpt"))
-    got = store.entries(store.latest_version())
-    assert store.latest_version() >= 2
-    assert bag(got.collect()) == bag(replay_changes(ledger, changes).collect())
+    store = LedgerVersions(spark, f"{work}/ledger")
+    store.create(ledger)
+    middle = changes.agg(F.percentile("seq", 0.5)).first()[0]
+    # The stream stops half-way and goes on; its second part reaches back before the first.
+    for part in (changes.where(F.col("seq") >= middle), changes.where(F.col("seq") < middle)):
+        part.repartitionByRange(2, "seq").write.mode("append").parquet(landing)
+        run_until_caught_up(start_apply_changes(folder_stream(spark, landing, LEDGER_CHANGES_SCHEMA, 1), store, f"{work}/ckpt"))
+    want = replay_changes(ledger, changes).checkpoint()
+    assert store.latest().version >= 3
+    assert bag(store.entries().collect()) == bag(want.collect())
+    assert bag(store.entries(0).collect()) == bag(ledger.collect())
+    assert bag(store.sums().collect()) == bag(report_sums(want).collect())
