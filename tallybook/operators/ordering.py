@@ -86,3 +86,17 @@ def rows_at(df: DataFrame, key: str, positions: DataFrame, keys_per_bucket: int
     inside = Window.partitionBy("_bucket").orderBy(key)
     touched = df.withColumn("_bucket", key_bucket(key, keys_per_bucket)).join(wanted.select("_bucket").distinct(), "_bucket", "left_semi")
     return touched.withColumn("_place", F.row_number().over(inside)).join(wanted, ["_bucket", "_place"]).drop("_bucket", "_place")
+
+
+def positions_of(df: DataFrame, key: str, wanted: DataFrame, keys_per_bucket: int = KEYS_PER_BUCKET) -> DataFrame:
+    """The 1-based positions of some rows of ``df`` by their unique integer ``key``: (key, position).
+
+    Only the ranges of keys that hold a wanted row are numbered.
+    """
+    counts = df.groupBy(key_bucket(key, keys_per_bucket).alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    touched = offsets.join(wanted.select(key_bucket(key, keys_per_bucket).alias("_bucket")).distinct(), "_bucket")
+    rows = df.select(key, key_bucket(key, keys_per_bucket).alias("_bucket")).join(touched, "_bucket")
+    place = F.col("_offset") + F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
+    return rows.select(key, place.alias("position")).join(wanted.select(key), key, "left_semi")
