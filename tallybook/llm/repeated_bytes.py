@@ -14,7 +14,9 @@ and equal strings have equal anchors at equal places. So
    plus the bytes gone back. So every 400-byte string gets its neighbours, and it
    repeats if it shares 400 bytes with one of them.
 
-Rows that share an anchor are held by one task together.
+Rows that share an anchor are held by one task together. Where too many do, as
+with a line that a third of all documents have, their strings are dealt out by
+the longer pieces around the anchor that they must share as well.
 """
 
 from __future__ import annotations
@@ -32,7 +34,9 @@ from tallybook.llm.repeated_windows import estimated_often, merged_sketch, sketc
 LENGTH = 400
 PIECE = 64
 REACH = LENGTH - PIECE  # an anchor begins at most so far inside its string
-CHUNK_ROWS = 1 << 12
+CHUNK_ROWS = 1 << 12  # suffixes that a task compares at a time; more than these under one anchor are dealt out
+PARTS = 4
+SLOTS = 1 << 16  # crowded anchors are remembered by slot, so that their list has a fixed greatest size
 
 SUFFIXES = "anchor bigint, row_key bigint, start int, lead binary, follow binary"
 SPANS = "row_key bigint, first int, last int"
@@ -158,6 +162,66 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield solve(pa.Table.from_batches(held))
 
 
+def _dealt_out(rows: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
+    """Suffixes of crowded anchors under several new anchors, and the spans of those that are equal.
+
+    Strings begin up to ``reach`` bytes before their anchor. Those that begin in
+    the same part of this stretch share nearly all of their 400 bytes if they are
+    equal, so a hash of the shared bytes is their new anchor. It lies at most
+    ``reach // PARTS`` bytes behind their starts. Of equal suffixes, all strings
+    repeat, and one suffix goes on to be compared with others.
+    """
+    near = reach // PARTS
+    size = F.octet_length("lead") + F.octet_length("follow")
+    rows = rows.withColumn("twin", F.sha2(F.concat("lead", "follow"), 256)).withColumn("before", F.octet_length("lead"))
+    rows = rows.withColumn("spot", F.xxhash64("row_key", "start"))
+    alike = ["anchor", "twin", "before"]
+    twins = C.stored(rows.groupBy(*alike).agg(F.min("spot").alias("one"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "equal-suffixes")
+    equal = rows.join(twins, alike).select("row_key", F.col("start").alias("first"), (F.col("start") + size - LENGTH).alias("last"))
+
+    single = rows.join(twins, alike, "left").filter("one is null or one = spot")
+    shifts = F.array(*[F.lit(k * (near + 1)) for k in range(PARTS)])
+    dealt = single.select("*", F.explode(F.filter(shifts, lambda x: x <= F.col("before"))).alias("shift"))
+    place = F.col("before") - F.col("shift")
+    begin = F.greatest(place - near, F.lit(0))
+    whole = F.concat("lead", "follow")
+    dealt = dealt.select(
+        F.col("anchor").alias("old"),
+        "shift",
+        "row_key",
+        (F.col("start") + begin).cast("int").alias("start"),
+        F.substring(whole, begin + 1, place - begin).alias("lead"),
+        F.substring(whole, place + 1, F.lit(LENGTH)).alias("follow"),
+    ).filter(size >= LENGTH)
+    shared = F.substring("follow", F.lit(1), F.lit(LENGTH - near))
+    return dealt.select(F.xxhash64("old", "shift", shared).alias("anchor"), "row_key", "start", "lead", "follow"), equal
+
+
+def repeated_spans(rows: DataFrame) -> DataFrame:
+    """Runs of string starts that repeat (row_key, first, last), from the suffixes at anchors."""
+    slot = F.pmod("anchor", F.lit(SLOTS))
+    calm, equal, reach = [], [], REACH
+    while True:
+        rows = C.stored(rows, "suffixes")
+        crowds = rows.groupBy("anchor").count().filter(F.col("count") > CHUNK_ROWS)
+        crowds = C.stored(crowds.select(slot.alias("slot")).distinct(), "crowded-anchors")
+        if crowds.isEmpty():
+            break
+        rows = rows.withColumn("slot", slot)
+        calm.append(rows.join(F.broadcast(crowds), "slot", "left_anti").drop("slot"))
+        rows, same = _dealt_out(rows.join(F.broadcast(crowds), "slot", "left_semi").drop("slot"), reach)
+        equal.append(same)
+        # Once anchors lie at the starts of their strings, only equal strings share one, and of those one is left.
+        reach //= PARTS
+    for more in calm:
+        rows = rows.unionByName(more)
+    ordered = rows.repartition("anchor").sortWithinPartitions("anchor", "follow")
+    spans = ordered.mapInArrow(_spans, SPANS)
+    for more in equal:
+        spans = spans.unionByName(more)
+    return spans
+
+
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in C.pieces(batches, "text"):
         data, at = C.flat_text(batch.column("text"))
@@ -222,8 +286,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             )
 
     found = single.select("row_key", "text").mapInArrow(suffixes, SUFFIXES)
-    ordered = found.repartition("anchor").sortWithinPartitions("anchor", "follow")
-    spans = ordered.mapInArrow(_spans, SPANS).groupBy("row_key").agg(
+    spans = repeated_spans(found).groupBy("row_key").agg(
         F.collect_list("first").alias("first"), F.collect_list("last").alias("last")
     )
     whole = copied.select("row_key", F.lit(True).alias("copied"))

@@ -158,19 +158,44 @@ def test_repeated_windows(docs, rows):
         assert r.text == " ".join(w for k, w in enumerate(words) if k not in gone)
 
 
-def test_repeated_bytes(docs, rows):
+def without_repeated_bytes(rows: list[tuple[int | None, str]]) -> collections.Counter:
+    """For every text: its id, size, bytes removed, runs removed and bytes left, by counting all strings."""
     n = repeated_bytes.LENGTH
     seen = collections.Counter(t.encode()[k : k + n] for _, t in rows for k in range(len(t.encode()) - n + 1))
-    want = collections.Counter()
+    out = collections.Counter()
     for i, text in rows:
         data = text.encode()
         gone = bytearray(len(data))
         for k in range(len(data) - n + 1):
             if seen[data[k : k + n]] > 1:
                 gone[k : k + n] = b"\1" * n
-        want[(i, len(data), sum(gone), bytes(b for b, g in zip(data, gone, strict=True) if not g))] += 1
-    got = repeated_bytes.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "kept").collect()
-    assert collections.Counter((a, b, c, bytes(d)) for a, b, c, d in got) == want
+        runs = len(re.findall(b"\1+", bytes(gone)))
+        out[(i, len(data), sum(gone), runs, bytes(b for b, g in zip(data, gone, strict=True) if not g))] += 1
+    return out
+
+
+def removed_bytes(docs) -> collections.Counter:
+    got = repeated_bytes.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
+    return collections.Counter((*r[:4], bytes(r.kept)) for r in got)
+
+
+def test_repeated_bytes(docs, rows):
+    assert removed_bytes(docs) == without_repeated_bytes(rows)
+
+
+def test_repeated_bytes_under_crowded_anchors(spark, monkeypatch):
+    # A third of the texts have a long passage, as many a short one, and some parts of the text around it too.
+    monkeypatch.setattr(repeated_bytes, "CHUNK_ROWS", 5)
+    rng = random.Random(3)
+    prose = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    long, short, around = prose(900), prose(150), prose(700)
+    texts = [prose(rng.randrange(500)) + long + prose(rng.randrange(500)) for _ in range(20)]
+    for i in range(20):
+        before, after = rng.randrange(330), rng.randrange(330)
+        texts.append(prose(400) + around[350 - before : 350] + short + around[350 : 350 + after] + prose(400))
+    texts += [prose(rng.randrange(900)) for _ in range(20)] + [texts[25] + " end"] * 2
+    rows = list(enumerate(texts))
+    assert removed_bytes(spark.createDataFrame(rows, "doc_id long, text string")) == without_repeated_bytes(rows)
 
 
 def luhn(digits: str) -> bool:
