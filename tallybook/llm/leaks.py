@@ -7,7 +7,8 @@ diagonal bands that overlap by half, so one band always holds them all; bands
 that reach the bound are checked by an alignment limited to the band.
 
 Texts are compared without regard to case, punctuation and spacing. Long
-benchmark items are cut into parts, each searched by itself.
+benchmark items are cut into parts, each searched by itself. Short items must
+occur exactly, as whole words.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallybook.llm import common as C
 
 Q = 8
 PART = 256  # bytes of a long item that are searched together, at least
-SHORTEST = 40  # shorter items are no evidence of a leak
+EDITED_FROM = 40  # bytes from which an item may have edits; shorter ones must occur exactly
+SHORTEST = 16  # shorter items, such as single words, occur everywhere and are no evidence of a leak
 BLOCK_BYTES = 2 << 20  # benchmark text that tasks hold at a time
 _TABLE_BITS = 24
 
@@ -85,6 +88,14 @@ def banded_alignment(part: np.ndarray, region: np.ndarray, budget: int) -> tuple
     return int(cost[end]), clip(start[end]), clip(end + len(part))
 
 
+def whole_words(data: np.ndarray, part: np.ndarray, start: int) -> bool:
+    """Whether ``part`` stands at ``start``, with no letter before or after it."""
+    end = start + len(part)
+    if start < 0 or end > len(data) or not np.array_equal(data[start:end], part):
+        return False
+    return (start == 0 or data[start - 1] == 32) and (end == len(data) or data[end] == 32)
+
+
 class Passages:
     """An index of benchmark parts by q-gram, small enough for every task."""
 
@@ -100,7 +111,7 @@ class Passages:
                     self.parts.append(part)
                     self.items.append(item)
         lengths = np.array([len(p) for p in self.parts], np.int64)
-        self.budgets = (lengths * edit_share).astype(np.int64)
+        self.budgets = np.where(lengths < EDITED_FROM, 0, lengths * edit_share).astype(np.int64)
         self.bounds = np.maximum(lengths + 1 - Q - Q * self.budgets, 1)
         keys = np.concatenate([grams(p) for p in self.parts]) if self.parts else np.zeros(0, np.uint64)
         counts = np.maximum(lengths - Q + 1, 0)
@@ -139,6 +150,12 @@ class Passages:
         best: dict[int, tuple[int, int, int]] = {}
         for which, lowest in self.bands(data).tolist():
             part, budget = self.parts[which], int(self.budgets[which])
+            if len(part) < EDITED_FROM:
+                for start in (lowest, lowest + 1):
+                    if whole_words(data, part, start):
+                        new = (0, start, start + len(part))
+                        best[self.items[which]] = min(best.get(self.items[which], new), new)
+                continue
             a = max(0, lowest - budget)
             region = data[a : max(0, lowest + 3 * budget + 2 + len(part))]
             at = region.tobytes().find(part.tobytes())
@@ -169,8 +186,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.08)
     Returns doc_id, item_id, start, end (code points of the document, end
     exclusive) and edits. The benchmark is read in blocks of bounded size, each
     of which is compared with all documents. Null texts hold nothing; items
-    without an id or with under 40 letters are left out; equal rows give equal
-    results once each.
+    without an id or with under 16 letters are left out, and those with under 40
+    are found without edits only; equal rows give equal results once each.
     """
     spark = docs.sparkSession
     results = []
@@ -186,7 +203,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.08)
                 data, position, rows = plain(raw, at)
                 ids = batch.column("doc_id").cast(pa.int64()).to_pylist()
                 hits = []
-                for row in np.flatnonzero(np.diff(rows) >= SHORTEST // 2):
+                for row in np.flatnonzero(np.diff(rows) >= SHORTEST):
                     a, b = rows[row], rows[row + 1]
                     for item, start, end, edits in index[0].search(data[a:b]):
                         text = raw[at[row] : at[row + 1]]
@@ -207,6 +224,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.08)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    found = C.stored(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaks")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that hold no benchmark item.
+
+    Rows are judged by their own text, also where they share a doc_id or have none.
+    """
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    found = C.stored(find_leaks(keyed, benchmark).select(F.col("doc_id").alias("leaking")).distinct(), "leaks")
+    return docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == found["leaking"], "left_anti")

@@ -173,16 +173,57 @@ def test_edited_benchmark_items_are_found(spark):
     assert sorted(r.doc_id for r in leaks.without_leaks(df, benchmark).collect()) == [2, 3, 4, 7, 8]
 
 
-def test_alignment_counts_edits():
-    def fewest(part: bytes, region: bytes) -> int:
-        row = [0] * (len(region) + 1)
-        for i, a in enumerate(part, 1):
-            new = [i]
-            for j, b in enumerate(region, 1):
-                new.append(min(row[j - 1] + (a != b), row[j] + 1, new[-1] + 1))
-            row = new
-        return min(row)
+def fewest_edits(part: bytes, region: bytes) -> int:
+    """Between ``part`` and any piece of ``region``, by the full table of distances."""
+    row = [0] * (len(region) + 1)
+    for i, a in enumerate(part, 1):
+        new = [i]
+        for j, b in enumerate(region, 1):
+            new.append(min(row[j - 1] + (a != b), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def test_leaks_match_a_full_comparison(spark):
+    rng = random.Random(11)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(n))
+    items = [prose(n) for n in (4, 5, 9, 12, 16, 20)]
+    docs = []
+    for i in range(48):
+        copy = list(items[i % 6])
+        for _ in range(rng.randrange(len(copy) // 8)):
+            copy[rng.randrange(len(copy))] = rng.choice(["", "x", "yz"])
+        docs.append(f"{prose(rng.randrange(1, 9))} {''.join(copy)} {prose(rng.randrange(1, 9))}")
+    want = set()
+    for i, doc in enumerate(docs):
+        for k, item in enumerate(items):
+            text, part = (" ".join(x.split()) for x in (doc, item))
+            exact = 16 <= len(part) < 40 and f" {part} " in f" {text} "
+            if exact or len(part) >= 40 and fewest_edits(part.encode(), text.encode()) <= int(0.08 * len(part)):
+                want.add((i, k))
+    found = leaks.find_leaks(
+        spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"),
+    )
+    assert 10 < len(want) < 48
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want
+
 
+def test_short_items_leak_as_whole_words_and_rows_are_judged_by_text(spark):
+    docs = spark.createDataFrame(
+        [
+            (1, "Quiz: who wrote HAMLET, and when?", 0), (None, "who wrote hamlet and when", 1), (None, "nothing here", 2),
+            (3, "who wrote hamlet and whenever", 3), (3, "So, who wrote Hamlet and when", 4), (4, None, 5),
+        ],
+        "doc_id long, text string, leaking long",
+    )
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet and when?"), (2, "nothing")], "item_id long, text string")
+    left = leaks.without_leaks(docs, benchmark)
+    assert left.columns == docs.columns
+    assert sorted(r.leaking for r in left.collect()) == [2, 3, 5]
+
+
+def test_alignment_counts_edits():
     rng = random.Random(3)
     for _ in range(200):
         part = bytes(rng.choices(b"abc", k=rng.randrange(5, 25)))
@@ -191,7 +232,7 @@ def test_alignment_counts_edits():
             k = rng.randrange(len(region))
             region[k : k + rng.randrange(2)] = bytes(rng.choices(b"abcd", k=rng.randrange(2)))
         got = leaks.banded_alignment(np.frombuffer(part, np.uint8), np.frombuffer(bytes(region), np.uint8), 4)[0]
-        assert got == min(fewest(part, bytes(region)), 5)
+        assert got == min(fewest_edits(part, bytes(region)), 5)
 
 
 def test_components(spark):
