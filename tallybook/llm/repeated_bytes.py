@@ -177,7 +177,7 @@ def _dealt_out(rows: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
     rows = rows.withColumn("spot", F.xxhash64("row_key", "start"))
     alike = ["anchor", "twin", "before"]
     twins = C.stored(rows.groupBy(*alike).agg(F.min("spot").alias("one"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "equal-suffixes")
-    equal = rows.join(twins, alike).select("row_key", F.col("start").alias("first"), (F.col("start") + size - LENGTH).alias("last"))
+    equal = rows.join(twins, alike, "left_semi").select("row_key", F.col("start").alias("first"), (F.col("start") + size - LENGTH).alias("last"))
 
     single = rows.join(twins, alike, "left").filter("one is null or one = spot")
     shifts = F.array(*[F.lit(k * (near + 1)) for k in range(PARTS)])
