@@ -38,7 +38,7 @@ CHUNK_ROWS = 1 << 12  # suffixes that a task compares at a time; more than these
 PARTS = 4
 SLOTS = 1 << 16  # crowded anchors are remembered by slot, so that their list has a fixed greatest size
 
-SUFFIXES = "anchor bigint, row_key bigint, start int, lead binary, follow binary"
+SUFFIXES = "anchor bigint, row_key bigint, start int, until int, lead binary, follow binary"
 SPANS = "row_key bigint, first int, last int"
 
 
@@ -63,6 +63,18 @@ def anchors(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     return hashes[place[new]], place[new], starts[new], starts[np.append(new[1:], len(starts)) - 1], rows[new]
 
 
+def follows_its_equal(data: np.ndarray, found: tuple[np.ndarray, ...]) -> np.ndarray:
+    """Which suffixes are equal to the one before, as in a text that repeats a phrase over and over."""
+    hashes, place, first, last, rows = found
+    alike = (hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1]) & (first[1:] == last[:-1] + 1)
+    alike &= (np.diff(place - first) == 0) & (np.diff(last - first) == 0)
+    out = np.zeros(len(first), bool)
+    for i in np.flatnonzero(alike).tolist():
+        a, b, size = first[i], first[i + 1], last[i] - first[i] + LENGTH
+        out[i + 1] = data[a : a + size].tobytes() == data[b : b + size].tobytes()
+    return out
+
+
 def _anchor_hashes(batch: pa.RecordBatch) -> np.ndarray:
     return anchors(*C.flat_text(batch.column("text")))[0]
 
@@ -200,9 +212,10 @@ def _dealt_out(rows: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
 def repeated_spans(rows: DataFrame) -> DataFrame:
     """Runs of string starts that repeat (row_key, first, last), from the suffixes at anchors."""
     slot = F.pmod("anchor", F.lit(SLOTS))
-    calm, equal, reach = [], [], REACH
+    rows = C.stored(rows, "suffixes")
+    equal = [rows.filter("until is not null").select("row_key", F.col("start").alias("first"), F.col("until").alias("last"))]
+    rows, calm, reach = rows.drop("until"), [], REACH
     while True:
-        rows = C.stored(rows, "suffixes")
         crowds = rows.groupBy("anchor").count().filter(F.col("count") > CHUNK_ROWS)
         crowds = C.stored(crowds.select(slot.alias("slot")).distinct(), "crowded-anchors")
         if crowds.isEmpty():
@@ -210,6 +223,7 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("slot", slot)
         calm.append(rows.join(F.broadcast(crowds), "slot", "left_anti").drop("slot"))
         rows, same = _dealt_out(rows.join(F.broadcast(crowds), "slot", "left_semi").drop("slot"), reach)
+        rows = C.stored(rows, "suffixes")
         equal.append(same)
         # Once anchors lie at the starts of their strings, only equal strings share one, and of those one is left.
         reach //= PARTS
@@ -274,12 +288,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             data, at = C.flat_text(batch.column("text"))
             hashes, place, first, last, rows = anchors(data, at)
             often = estimated_often(bits.value, hashes)
-            hashes, place, first, last, rows = (x[often] for x in (hashes, place, first, last, rows))
+            found = tuple(x[often] for x in (hashes, place, first, last, rows))
+            # One of a run of equal suffixes stands for all, and their strings are known to repeat.
+            heads = np.flatnonzero(~follows_its_equal(data, found))
+            ends = np.append(heads[1:], len(found[0]))[: len(heads)] - 1
+            until = found[3][ends]
+            hashes, place, first, last, rows = (x[heads] for x in found)
             yield pa.record_batch(
                 {
                     "anchor": pa.array(hashes.view(np.int64)),
                     "row_key": batch.column("row_key").take(pa.array(rows)),
                     "start": pa.array(first - at[rows], pa.int32()),
+                    "until": pa.array(until - at[rows], pa.int32(), mask=ends == heads),
                     "lead": _cut(data, first, place),
                     "follow": _cut(data, place, last + LENGTH),
                 }

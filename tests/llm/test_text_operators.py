@@ -194,6 +194,7 @@ def test_repeated_bytes_under_crowded_anchors(spark, monkeypatch):
         before, after = rng.randrange(330), rng.randrange(330)
         texts.append(prose(400) + around[350 - before : 350] + short + around[350 : 350 + after] + prose(400))
     texts += [prose(rng.randrange(900)) for _ in range(20)] + [texts[25] + " end"] * 2
+    texts += [prose(50) + "over and over again, " * n + prose(450) for n in (15, 20, 40, 90)] + ["z" * 401, "z" * 1000 + prose(30)]
     rows = list(enumerate(texts))
     assert removed_bytes(spark.createDataFrame(rows, "doc_id long, text string")) == without_repeated_bytes(rows)
 
