@@ -159,13 +159,21 @@ def _repeated(docs: DataFrame, total_words: int) -> DataFrame:
 
 
 def _without_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the words under the windows that start at the positions in ``found``, or all words."""
+    """Drop the words under the windows in ``found``, or all words.
+
+    A window counts where its hash stands at its position, so rows that share a doc_id keep what only another one repeats.
+    """
     for batch in C.pieces(batches, "text"):
         data, at = C.flat_text(batch.column("text"))
         starts, ends, first = C.words(data, at)
         found = batch.column("found")
         sizes = np.asarray(found.value_lengths().fill_null(0))
-        begin = np.asarray(found.flatten()).astype(np.int64) + np.repeat(first[:-1], sizes)
+        place, hashed = (np.asarray(x) for x in found.flatten().flatten())
+        begin = place.astype(np.int64) + np.repeat(first[:-1], sizes)
+        inside = begin + WINDOW <= np.repeat(first[1:], sizes)
+        begin, hashed = begin[inside], hashed[inside].view(np.uint64)
+        if len(begin):
+            begin = begin[C.run_hashes(C.word_hashes(data, starts, ends), WINDOW, 1)[begin] == hashed]
         depth = np.zeros(len(starts) + 1, np.int64)
         np.add.at(depth, begin, 1)
         np.add.at(depth, np.minimum(begin + WINDOW, len(starts)), -1)
@@ -197,7 +205,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Returns doc_id, text (the words left, single-spaced), n_words and
     n_removed. Windows are judged on the given texts. Null texts count as empty.
     Rows without a doc_id keep all their words and take none from others; rows
-    that share a doc_id are one document in this respect.
+    that share a doc_id take none from each other, and each is judged by its own text.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     digests = C.stored(docs.mapInArrow(_digest, "doc_id bigint, n_words bigint, digest1 bigint, digest2 bigint"), "word-digests")
@@ -205,16 +213,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Whole copies need no windows: all their words go, and the first copy stands for them.
     same = ["n_words", "digest1", "digest2"]
     firsts = long.groupBy(*same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    copies = C.stored(long.join(firsts, same).filter("doc_id > first").select("doc_id").distinct(), "copies")
+    copied = digests.filter("doc_id is not null").join(firsts, same, "left").groupBy("doc_id")
+    copies = C.stored(copied.agg(F.min(F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))).alias("copy")).filter("copy").select("doc_id"), "copies")
     total = long.agg(F.sum("n_words")).first()[0] or 0
 
     single = docs.join(copies, "doc_id", "left_anti").filter("doc_id is not null")
     found = _repeated(single, total)
     origin = found.groupBy("w1", "w2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
     later = found.join(origin.drop("last"), ["w1", "w2"]).filter("doc_id > first")
-    spots = later.groupBy("doc_id").agg(F.collect_list("at").alias("found"))
+    spots = later.groupBy("doc_id").agg(F.collect_list(F.struct("at", "w1")).alias("found"))
     marks = spots.withColumn("copy", F.lit(False)).unionByName(
-        copies.select("doc_id", F.array().cast("array<int>").alias("found"), F.lit(True).alias("copy"))
+        copies.select("doc_id", F.array().cast("array<struct<at:int,w1:bigint>>").alias("found"), F.lit(True).alias("copy"))
     )
     marked = docs.join(marks, "doc_id", "left").select("doc_id", "text", "found", F.coalesce("copy", F.lit(False)).alias("copy"))
     return marked.mapInArrow(_without_windows, "doc_id bigint, text string, n_words bigint, n_removed bigint")

@@ -158,6 +158,16 @@ def test_repeated_windows(docs, rows):
         assert r.text == " ".join(w for k, w in enumerate(words) if k not in gone)
 
 
+def test_rows_that_share_an_id_lose_only_what_they_repeat_themselves(spark):
+    rng = random.Random(4)
+    prose = lambda n: " ".join(f"w{rng.randrange(1000)}" for _ in range(n))
+    first, own, other = prose(40), prose(40), prose(20)
+    mixed = f"{other} {first}"
+    docs = spark.createDataFrame([(1, first), (7, first), (7, own), (7, mixed), (7, "few words"), (8, first), (8, first)], "doc_id long, text string")
+    got = collections.Counter((r.doc_id, r.text) for r in repeated_windows.remove_repeats(docs).collect())
+    assert got == collections.Counter([(1, first), (7, ""), (7, own), (7, other), (7, "few words"), (8, ""), (8, "")])
+
+
 def without_repeated_bytes(rows: list[tuple[int | None, str]]) -> collections.Counter:
     """For every text: its id, size, bytes removed, runs removed and bytes left, by counting all strings."""
     n = repeated_bytes.LENGTH
