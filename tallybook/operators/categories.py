@@ -69,8 +69,8 @@ def category_search(ledger: DataFrame, terms: DataFrame, limit: int = SEARCH_LIM
     Matching ignores case (Unicode lower-casing) and nothing is trimmed; the
     empty term matches everything. Instead of testing every term against
     every category, both sides are cut into lower-case n-grams and joined on
-    them: a term of up to ``GRAM`` characters is itself an n-gram, a longer
-    term must share all its ``GRAM``-grams with a category, and every
+    them: a term of up to ``GRAM`` characters is itself an n-gram, whose first
+    ``limit`` categories are all it needs, a longer term must share all its ``GRAM``-grams with a category, and every
     candidate is then checked exactly. The first ``limit`` per term are kept
     with a top-k that is cut down before the shuffle.
     """
@@ -87,7 +87,9 @@ def category_search(ledger: DataFrame, terms: DataFrame, limit: int = SEARCH_LIM
     short = wanted.where((F.length("lt") >= 1) & (F.length("lt") <= GRAM))
     long = wanted.where(F.length("lt") > GRAM)
 
-    short_hits = short.join(index, short.lt == index.gram).select("term", "category", "rank")
+    by_gram = F.row_number().over(Window.partitionBy("gram").orderBy("rank"))
+    first_by_gram = index.drop("lc").withColumn("pos", by_gram).where(F.col("pos") <= limit)
+    short_hits = short.join(first_by_gram, F.col("lt") == F.col("gram")).select("term", "category", "rank")
     long_grams = long.select("term", "lt", F.explode(_grams(F.col("lt"), GRAM)).alias("gram"))
     need = long.select("term", F.size(_grams(F.col("lt"), GRAM)).alias("need"))
     long_hits = (

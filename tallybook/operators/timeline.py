@@ -44,6 +44,17 @@ def _expense(cond: Column | None = None) -> Column:
     return F.sum(F.when(c, F.col("amount")).otherwise(zero()))
 
 
+def daily_sums(ledger: DataFrame) -> DataFrame:
+    """One row per (user, type, day) with the exact sum, in the form of a ledger.
+
+    All functions here return the same for it as for the ledger itself.
+    """
+    day = F.to_date("ts").cast("timestamp_ntz").alias("ts")
+    return ledger.groupBy("user_id", type_or_expense("txn_type").alias("txn_type"), day).agg(
+        F.sum(amount_or_zero("amount")).alias("amount")
+    )
+
+
 def daily_totals(ledger: DataFrame) -> DataFrame:
     """Income and expenses per (user, day); undated and unknown-type rows drop out."""
     rows = _typed_rows(ledger).where(

@@ -5,13 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.functions.calendar import normalize_period
+from tallybook.operators.filters import filter_user
 from tallybook.schema import LEDGER_COLUMNS
 from tallybook.session import fresh_folder
+from tallybook.sources.tables import ledger
 
 # The report instant used when a job is run without an explicit ``as_of``.
 DEFAULT_AS_OF = "2025-04-16 12:00:00"
 
 
+def entries_of(spark: SparkSession, folder: str, user: str | None) -> DataFrame:
+    """The stored ledger, or only the entries of the user named."""
+    entries = ledger(spark, folder)
+    return entries if user is None else filter_user(entries, user)
+
+
+def in_period(report: DataFrame, period: str | None) -> DataFrame:
+    """A whole report, or only its rows for a period, which may be given as in the chat."""
+    return report if period is None else report.filter(F.col("period") == normalize_period(period))
+
+
 def with_calendar_keys(ledger: DataFrame) -> DataFrame:
     """Add the stored ``day`` and partition ``month`` columns (both dates)."""
     day = F.to_date("ts")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.operators import categories, filters, history as H, timeline, users
 from tallybook.operators.clean import fill_defaults as _fill_defaults
-from tallybook.plans.common import DEFAULT_AS_OF
+from tallybook.plans.common import DEFAULT_AS_OF, entries_of, in_period
 from tallybook.sources.tables import ledger, read_table
 
 # The user the single-user selection job looks at when none is named.
@@ -71,9 +71,11 @@ def statement_lines(spark: SparkSession, folder: str) -> DataFrame:
     return H.statement_lines(ledger(spark, folder))
 
 
-def history(spark: SparkSession, folder: str, limit: int = 5, txn_type: str = "All") -> DataFrame:
-    """Each user's newest entries."""
-    return H.history(ledger(spark, folder), limit, txn_type)
+def history(
+    spark: SparkSession, folder: str, limit: int = 5, txn_type: str = "All", user: str | None = None
+) -> DataFrame:
+    """The newest entries of each user, or of the one named."""
+    return H.history(entries_of(spark, folder, user), limit, txn_type)
 
 
 def history_income(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
@@ -105,13 +107,17 @@ def calendar_spine(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
     return timeline.calendar_spine(ledger(spark, folder), as_of)
 
 
-def daily_gap_fill(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return timeline.daily_gap_fill(ledger(spark, folder), as_of)
+def daily_gap_fill(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, user: str | None = None, period: str | None = None
+) -> DataFrame:
+    return in_period(timeline.daily_gap_fill(entries_of(spark, folder, user), as_of), period)
 
 
 def running_balance(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.running_balance(ledger(spark, folder))
 
 
-def balance_over_time(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return timeline.balance_over_time(ledger(spark, folder), as_of)
+def balance_over_time(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, user: str | None = None, period: str | None = None
+) -> DataFrame:
+    return in_period(timeline.balance_over_time(entries_of(spark, folder, user), as_of), period)

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallybook.functions.calendar import normalize_period
 from tallybook.operators import replies as R
-from tallybook.operators.filters import filter_user
 from tallybook.operators.reports import category_cube
-from tallybook.plans.common import DEFAULT_AS_OF
+from tallybook.plans.common import DEFAULT_AS_OF, entries_of, in_period
 from tallybook.session import fresh_folder
 from tallybook.sources.tables import ledger, read_table
 
@@ -33,8 +30,4 @@ def summary_replies(
 
     A user is named exactly; a period may be given as in the chat, in any case.
     """
-    entries = ledger(spark, folder)
-    if user is not None:
-        entries = filter_user(entries, user)
-    found = R.summary_replies(category_cube(entries, as_of))
-    return found if period is None else found.filter(F.col("period") == normalize_period(period))
+    return in_period(R.summary_replies(category_cube(entries_of(spark, folder, user), as_of)), period)

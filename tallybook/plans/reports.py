@@ -1,44 +1,55 @@
-"""Report jobs over the stored ledger."""
+"""Report jobs over the stored ledger.
+
+They answer for all users, or for the ``user`` named. Reports by period may be
+cut down to one ``period``: all, month or week.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.calendar import Period
-from tallybook.functions.money import report_money
+from tallybook.functions.money import amount_or_zero, report_money, type_or_expense
 from tallybook.operators import reports as R
 from tallybook.operators import history, timeline, users
-from tallybook.operators.clean import fill_defaults
-from tallybook.plans.common import DEFAULT_AS_OF
+from tallybook.plans.common import DEFAULT_AS_OF, entries_of, in_period
 from tallybook.schema import EXPENSE, INCOME
 from tallybook.session import fresh_folder
 from tallybook.sources.tables import ledger, read_table
 
 
-def _cube(spark: SparkSession, folder: str, as_of) -> DataFrame:
-    return R.category_cube(ledger(spark, folder), as_of)
+def _cube(spark: SparkSession, folder: str, as_of, user: str | None) -> DataFrame:
+    return R.category_cube(entries_of(spark, folder, user), as_of)
 
 
-def balance(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def balance(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, user: str | None = None, period: str | None = None
+) -> DataFrame:
     """Every user's income, expenses, net and status per period."""
-    return R.balance(_cube(spark, folder, as_of))
+    return in_period(R.balance(_cube(spark, folder, as_of, user)), period)
 
 
-def budget_status(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def budget_status(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, user: str | None = None) -> DataFrame:
     """All-time balance with the two-way budget verdict."""
-    return R.budget_status(_cube(spark, folder, as_of))
+    return R.budget_status(_cube(spark, folder, as_of, user))
 
 
-def total(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def total(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, user: str | None = None, period: str | None = None
+) -> DataFrame:
     """Totals per period, type choice and user."""
-    return R.total(_cube(spark, folder, as_of))
+    return in_period(R.total(_cube(spark, folder, as_of, user)), period)
 
 
 def strict_week_totals(ledger_df: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Totals for the Monday-to-Sunday week of ``as_of`` only, per type choice."""
     p = Period.at(as_of)
-    rows = fill_defaults(ledger_df).where(p.in_strict_week(F.col("ts")))
+    rows = ledger_df.select("user_id", amount_or_zero().alias("amount"), type_or_expense().alias("txn_type"), "ts")
+    rows = rows.where(p.in_strict_week(F.col("ts")))
     options = F.array_compact(
         F.array(F.lit("All"), F.when(F.col("txn_type").isin(EXPENSE, INCOME), F.col("txn_type")))
     )
@@ -54,44 +65,50 @@ def total_strict_week(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
     return strict_week_totals(ledger(spark, folder), as_of)
 
 
-def category_totals(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def category_totals(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, user: str | None = None) -> DataFrame:
     """All-time sum and count per user, type and category."""
-    return R.category_totals(_cube(spark, folder, as_of))
+    return R.category_totals(_cube(spark, folder, as_of, user))
 
 
-def category_ranking(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def category_ranking(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, user: str | None = None) -> DataFrame:
     """Categories ranked by all-time amount within user and type."""
-    return R.category_ranking(_cube(spark, folder, as_of))
+    return R.category_ranking(_cube(spark, folder, as_of, user))
 
 
-def summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def summary(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, user: str | None = None, period: str | None = None
+) -> DataFrame:
     """Category lines, type subtotals and net per user and period."""
-    return R.summary(_cube(spark, folder, as_of))
+    return in_period(R.summary(_cube(spark, folder, as_of, user)), period)
 
 
-def category_share(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def category_share(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, user: str | None = None, period: str | None = None
+) -> DataFrame:
     """Category percentages behind the pie charts."""
-    return R.category_share(_cube(spark, folder, as_of))
+    return in_period(R.category_share(_cube(spark, folder, as_of, user)), period)
 
 
-def income_vs_expense(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def income_vs_expense(
+    spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, user: str | None = None, period: str | None = None
+) -> DataFrame:
     """Income, expense and balance measures behind the bar chart."""
-    return R.income_vs_expense(_cube(spark, folder, as_of))
+    return in_period(R.income_vs_expense(_cube(spark, folder, as_of, user)), period)
 
 
-def expense_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def expense_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, user: str | None = None) -> DataFrame:
     """All-time spending report per user."""
-    return R.expense_report(_cube(spark, folder, as_of))
+    return R.expense_report(_cube(spark, folder, as_of, user))
 
 
-def monthly_balances(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_balances(spark: SparkSession, folder: str, user: str | None = None) -> DataFrame:
     """Balance per user and active calendar month."""
-    return timeline.monthly_balances(ledger(spark, folder))
+    return timeline.monthly_balances(entries_of(spark, folder, user))
 
 
-def user_dashboard(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def user_dashboard(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, user: str | None = None) -> DataFrame:
     """One overview row per user."""
-    return users.user_dashboard(ledger(spark, folder), as_of)
+    return users.user_dashboard(entries_of(spark, folder, user), as_of)
 
 
 def report_coverage(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -99,6 +116,8 @@ def report_coverage(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Da
     return users.report_coverage(ledger(spark, folder), read_table(spark, folder, "chat_messages"), as_of)
 
 
+REPORTS_AT_ONCE = 4
+
 CUBE_REPORTS = {
     "balance": R.balance,
     "budget_status": R.budget_status,
@@ -115,42 +134,37 @@ CUBE_REPORTS = {
 def refresh_reports(spark: SparkSession, ledger_df: DataFrame, out: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Recompute every per-user report from one ledger snapshot and write them.
 
-    The ledger is scanned once into the category cube, which is stored; the
-    cube reports are derived from the stored cube, and the day-based reports
-    from the ledger. Returns (report, rows, path) for what was written.
+    The ledger is reduced to two stored tables, the category cube and the sums
+    of every day, from which all reports follow but the dashboard and the
+    histories. Reports are written a few at a time, so that the last tasks of
+    one leave no executor idle. Returns (report, rows, path) for what was written.
     """
-    cube_path = f"{out}/category_cube"
-    R.category_cube(ledger_df, as_of).write.mode("errorifexists").parquet(cube_path)
-    cube = spark.read.parquet(cube_path)
-    written = []
-    for name, build in CUBE_REPORTS.items():
-        path = f"{out}/{name}"
-        build(cube).write.mode("errorifexists").parquet(path)
-        written.append((name, path))
-    others = {
-        "balance_over_time": timeline.balance_over_time(ledger_df, as_of),
-        "running_balance": timeline.running_balance(ledger_df),
-        "monthly_balances": timeline.monthly_balances(ledger_df),
-        "user_dashboard": users.user_dashboard(ledger_df, as_of),
-        "daily_totals": timeline.daily_totals(ledger_df),
-        "history": history.history(ledger_df, 5, "All"),
-        "history_income": history.history(ledger_df, 10, "Income").drop("txn_type"),
-        "total_strict_week": strict_week_totals(ledger_df, as_of),
-    }
-    for name, df in others.items():
-        path = f"{out}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        written.append((name, path))
+
+    def write(name: str, df: DataFrame) -> None:
+        df.write.mode("errorifexists").parquet(f"{out}/{name}")
+
+    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+        sums = {"category_cube": R.category_cube(ledger_df, as_of), "daily_sums": timeline.daily_sums(ledger_df)}
+        list(pool.map(write, sums.keys(), sums.values()))
+        cube, days = (spark.read.parquet(f"{out}/{name}") for name in sums)
+        found = {name: build(cube) for name, build in CUBE_REPORTS.items()} | {
+            "balance_over_time": timeline.balance_over_time(days, as_of),
+            "running_balance": timeline.running_balance(days),
+            "monthly_balances": timeline.monthly_balances(days),
+            "user_dashboard": users.user_dashboard(ledger_df, as_of),
+            "daily_totals": timeline.daily_totals(days),
+            "history": history.history(ledger_df, 5, "All"),
+            "history_income": history.history(ledger_df, 10, "Income").drop("txn_type"),
+            "total_strict_week": strict_week_totals(days, as_of),
+        }
+        list(pool.map(write, found.keys(), found.values()))
     parts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("report"), "rows", F.lit(path).alias("path")
+        spark.read.schema(df.schema).parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("report"), "rows", F.lit(f"{out}/{name}").alias("path")
         )
-        for name, path in written
+        for name, df in found.items()
     ]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return reduce(DataFrame.unionByName, parts)
 
 
 def report_refresh(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:

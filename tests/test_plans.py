@@ -34,6 +34,11 @@ def test_user_filter_is_pushed_to_scan(spark, sf_small):
     assert "EqualTo(user_id,saltmarsh_otter)" in p
 
 
+def test_reports_for_one_user_read_only_that_user(spark, sf_small):
+    for job in (R.balance, R.total, R.summary, R.category_share, R.income_vs_expense, L.balance_over_time, L.history):
+        assert "EqualTo(user_id,saltmarsh_otter)" in plan(job(spark, sf_small, user="saltmarsh_otter")), job.__name__
+
+
 def test_layered_reports_scan_the_ledger_once(spark, sf_small):
     for job in (R.summary, R.expense_report):
         assert plan(job(spark, sf_small)).count("FileScan") == 1, job.__name__

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from tallybook.operators import categories, corrections, history, reports, timeline, users
+from tallybook.plans import ledger as L
+from tallybook.plans import reports as R
+from tests.conftest import bag
 from tests.small_ledger import AS_OF, small_ledger
 
 
@@ -147,3 +151,29 @@ def test_budget_status_zero_is_deficit(spark):
     cube = reports.category_cube(small_ledger(spark), AS_OF)
     got = {r.user_id: r.status for r in reports.budget_status(cube).collect()}
     assert got["u2"] == "deficit" and got["u1"] == "surplus"
+
+
+def test_reports_for_one_user_and_period_are_part_of_the_whole(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    small_ledger(spark).write.parquet(f"{folder}/ledger_entries.parquet")
+    jobs = (R.balance, R.total, R.summary, R.category_share, R.income_vs_expense, L.daily_gap_fill, L.balance_over_time)
+    for job in jobs:
+        want = job(spark, folder, AS_OF).where("user_id = 'u1' AND period = 'week'").collect()
+        assert want and bag(job(spark, folder, AS_OF, user="u1", period="This Week").collect()) == bag(want), job.__name__
+
+
+def test_refreshed_reports_equal_those_of_the_ledger(spark):
+    ledger, out = small_ledger(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/reports"
+    written = {r.report: r for r in R.refresh_reports(spark, ledger, out, AS_OF).collect()}
+    want = {
+        "balance_over_time": timeline.balance_over_time(ledger, AS_OF),
+        "running_balance": timeline.running_balance(ledger),
+        "monthly_balances": timeline.monthly_balances(ledger),
+        "daily_totals": timeline.daily_totals(ledger),
+        "total_strict_week": R.strict_week_totals(ledger, AS_OF),
+        "summary": reports.summary(reports.category_cube(ledger, AS_OF)),
+    }
+    for name, df in want.items():
+        stored = spark.read.parquet(written[name].path)
+        assert stored.dtypes == df.dtypes, name
+        assert written[name].rows == df.count() and bag(stored.collect()) == bag(df.collect()), name
