@@ -132,7 +132,7 @@ def estimated_often(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _repeated(docs: DataFrame, total_words: int) -> DataFrame:
-    """Windows estimated to repeat: (w1, w2, doc_id, at), ``at`` being the first word's position."""
+    """Windows estimated to repeat: (w1, w2, doc_id, at, shared), ``at`` being the first word's position."""
     sketch = merged_sketch(docs, sketch_size(total_words // 4), _document_anchors)
     bits = docs.sparkSession.sparkContext.broadcast(sketch)
 
@@ -152,28 +152,30 @@ def _repeated(docs: DataFrame, total_words: int) -> DataFrame:
                     "w2": pa.array((hashed[1] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                     "doc_id": pa.array(ids[rows], pa.int64()),
                     "at": pa.array(start - first[rows], pa.int32()),
+                    "shared": pa.array(np.asarray(batch.column("shared")).astype(bool)[rows]),
                 }
             )
 
-    return docs.select("doc_id", "text").mapInArrow(windows, "w1 bigint, w2 int, doc_id bigint, at int")
+    return docs.select("doc_id", "text", "shared").mapInArrow(windows, "w1 bigint, w2 int, doc_id bigint, at int, shared boolean")
 
 
 def _without_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the words under the windows in ``found``, or all words.
 
-    A window counts where its hash stands at its position, so rows that share a doc_id keep what only another one repeats.
+    Where a window's hash is given, it must stand at that position, so rows that share a doc_id keep what only another one repeats.
     """
     for batch in C.pieces(batches, "text"):
         data, at = C.flat_text(batch.column("text"))
         starts, ends, first = C.words(data, at)
         found = batch.column("found")
         sizes = np.asarray(found.value_lengths().fill_null(0))
-        place, hashed = (np.asarray(x) for x in found.flatten().flatten())
-        begin = place.astype(np.int64) + np.repeat(first[:-1], sizes)
-        inside = begin + WINDOW <= np.repeat(first[1:], sizes)
-        begin, hashed = begin[inside], hashed[inside].view(np.uint64)
-        if len(begin):
-            begin = begin[C.run_hashes(C.word_hashes(data, starts, ends), WINDOW, 1)[begin] == hashed]
+        place, hashed = found.flatten().flatten()
+        begin = np.asarray(place).astype(np.int64) + np.repeat(first[:-1], sizes)
+        if hashed.null_count < len(hashed):
+            inside = begin + WINDOW <= np.repeat(first[1:], sizes)
+            begin, hashed = begin[inside], hashed.filter(pa.array(inside))
+            same = C.run_hashes(C.word_hashes(data, starts, ends), WINDOW, 1)[begin].view(np.int64) == np.asarray(hashed.fill_null(0))
+            begin = begin[same | np.asarray(hashed.is_null())]
         depth = np.zeros(len(starts) + 1, np.int64)
         np.add.at(depth, begin, 1)
         np.add.at(depth, np.minimum(begin + WINDOW, len(starts)), -1)
@@ -213,15 +215,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Whole copies need no windows: all their words go, and the first copy stands for them.
     same = ["n_words", "digest1", "digest2"]
     firsts = long.groupBy(*same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    copied = digests.filter("doc_id is not null").join(firsts, same, "left").groupBy("doc_id")
-    copies = C.stored(copied.agg(F.min(F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))).alias("copy")).filter("copy").select("doc_id"), "copies")
+    by_id = digests.filter("doc_id is not null").join(firsts, same, "left").groupBy("doc_id")
+    special = by_id.agg(
+        F.min(F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))).alias("copy"),
+        (F.min(F.struct(*same)) != F.max(F.struct(*same))).alias("shared"),
+    )
+    special = C.stored(special.filter("copy or shared"), "copies")
+    copies = special.filter("copy").select("doc_id")
     total = long.agg(F.sum("n_words")).first()[0] or 0
 
-    single = docs.join(copies, "doc_id", "left_anti").filter("doc_id is not null")
+    single = docs.filter("doc_id is not null").join(special, "doc_id", "left").filter("copy is null or not copy")
+    single = single.withColumn("shared", F.coalesce("shared", F.lit(False)))
     found = _repeated(single, total)
     origin = found.groupBy("w1", "w2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
     later = found.join(origin.drop("last"), ["w1", "w2"]).filter("doc_id > first")
-    spots = later.groupBy("doc_id").agg(F.collect_list(F.struct("at", "w1")).alias("found"))
+    spots = later.groupBy("doc_id").agg(F.collect_list(F.struct("at", F.when(F.col("shared"), F.col("w1")).alias("w1"))).alias("found"))
     marks = spots.withColumn("copy", F.lit(False)).unionByName(
         copies.select("doc_id", F.array().cast("array<struct<at:int,w1:bigint>>").alias("found"), F.lit(True).alias("copy"))
     )
