@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import time
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -13,6 +15,8 @@ from tallybook.functions.calendar import calendar_fields
 from tallybook.functions.money import amount_as_text, plain_amount
 from tallybook.functions.parsing import is_blank, parse_amount, parse_date
 from tallybook.operators.messages import changes_from_messages
+from tallybook.sources.sheets import read_sheet_csv, sheet_export, write_sheet_csv
+from tests.small_ledger import ROWS, small_ledger
 
 
 @pytest.mark.parametrize(
@@ -98,10 +102,7 @@ def test_prefix_commands(spark):
 
 
 def test_sheet_csv_round_trip(spark):
-    import tempfile
-
     from tallybook.schema import LEDGER_SCHEMA
-    from tallybook.sources.sheets import read_sheet_csv, sheet_export, write_sheet_csv
 
     # Entries are made up for the test; their text has commas, quotes, padding and line breaks.
     rows = [
@@ -119,3 +120,12 @@ def test_sheet_csv_round_trip(spark):
     want = [tuple(r)[1:] for r in export.orderBy("entry_id").collect()]
     assert len(headers) == 2
     assert lines == [tuple("" if v is None else v for v in w) for w in want]
+
+
+def test_exported_files_do_not_grow_with_the_ledger(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
+    write_sheet_csv(sheet_export(small_ledger(spark)), out, files=2, entries_per_file=3)
+    back = read_sheet_csv(spark, out).orderBy("export_file", "line_no").collect()
+    lines = Counter(r.export_file for r in back)
+    assert len(lines) == 5 and max(lines.values()) <= 5
+    assert [r.cell_description for r in back if r.line_no > 1] == [row[3] for row in ROWS]
