@@ -93,8 +93,9 @@ class LedgerVersions:
         return summed.where("entries > 0")
 
     def _write_months(self, rows: DataFrame, folder: str) -> None:
+        """Write rows by month from where they lie; a ledger is mostly in order of time, so a task has few months."""
         dated = rows.select(*LEDGER_COLUMNS, F.trunc("ts", "month").alias("month"))
-        dated.hint("rebalance", "month").write.partitionBy("month").parquet(f"{self.root}/{folder}/entries")
+        dated.write.partitionBy("month").parquet(f"{self.root}/{folder}/entries")
 
     def _add(self, *commit) -> None:
         self.spark.createDataFrame([commit], COMMIT).coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
