@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybook.operators.joins import likely_in
 from tallybook.operators.ordering import KEYS_PER_BUCKET, key_bucket
 from tallybook.operators.undo import PART, match_undos
 from tallybook.schema import CHANGE_COLUMNS, LEDGER_COLUMNS
@@ -28,7 +29,7 @@ def first_appends(changes: DataFrame, ledger: DataFrame, retired: DataFrame | No
     taken = ledger.select("entry_id")
     if retired is not None:
         taken = taken.unionByName(retired.select("entry_id"))
-    return first.join(taken, "entry_id", "left_anti")
+    return first.join(likely_in(taken, appends, ["entry_id"]), "entry_id", "left_anti")
 
 
 def with_appends(ledger: DataFrame, appends: DataFrame) -> DataFrame:
@@ -148,7 +149,7 @@ def net_changes(
     appends = first_appends(changes, ledger, retired).checkpoint()
     gone = match_undos(ledger, appends, changes.where(F.col("op") == "undo"), part, keys_per_bucket).select("entry_id").checkpoint()
     named = _edits(changes).select("entry_id").unionByName(gone).distinct()
-    stored = ledger.select(*LEDGER_COLUMNS).join(named, "entry_id", "left_semi").checkpoint()
+    stored = likely_in(ledger.select(*LEDGER_COLUMNS), named, ["entry_id"]).join(named, "entry_id", "left_semi").checkpoint()
     stayed = stored.join(gone, "entry_id", "left_anti")
     edited = apply_edits(with_appends(stayed, appends.limit(0)), changes)
     edited = edited.join(stayed.select("entry_id", F.col("category").alias("old_category")), "entry_id")
