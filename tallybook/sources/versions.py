@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.money import amount_or_zero, type_or_expense
+from tallybook.operators.joins import without
 from tallybook.operators.replay import net_changes, rejected_appends
 from tallybook.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, UNCATEGORIZED
 from tallybook.sources.tables import read_if_present
@@ -140,7 +141,7 @@ class LedgerVersions:
         touched = {r.month for r in report if r.status != "kept"}
         if any(r.status == "written" for r in report):
             stale = effects.where("effect in ('removed', 'recategorized')").select("entry_id")
-            kept = self._months([m for m in base.months if m.month in touched]).join(stale, "entry_id", "left_anti")
+            kept = without(self._months([m for m in base.months if m.month in touched]), stale, ["entry_id"])
             fresh = effects.where("effect in ('added', 'recategorized')").select(*LEDGER_COLUMNS)
             self._write_months(kept.unionByName(fresh), folder)
         months = [tuple(m) for m in base.months if m.month not in touched]
