@@ -134,22 +134,35 @@ def _daily_by_period(ledger: DataFrame, as_of) -> DataFrame:
     )
 
 
+def _all_days(daily: DataFrame) -> DataFrame:
+    """Each user's days from the first to the last active one.
+
+    Active days are followed by the idle days up to the next, which keep their
+    running net, so neither a join nor a sum goes over the whole calendar.
+    """
+    days = Window.partitionBy("user_id").orderBy("day")
+    running = F.sum(F.col("income_all") - F.col("expense_all")).over(days.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last_idle = F.date_sub(F.lead("day").over(days), 1)
+    active = daily.select("user_id", "day", "income_all", "expense_all", running.alias("cumulative"), last_idle.alias("last_idle"))
+    until = F.coalesce("last_idle", "day")
+    filled = active.select("*", F.posexplode(F.sequence("day", until)).alias("idle", "on"))
+    income, expense = (F.when(F.col("idle") == 0, F.col(f"{kind}_all")).otherwise(zero()).alias(kind) for kind in ("income", "expense"))
+    return filled.select(F.lit("all").alias("period"), "user_id", F.col("on").alias("day"), income, expense, "cumulative")
+
+
 def _gap_filled(ledger: DataFrame, as_of) -> DataFrame:
-    """Spine joined to daily sums; exact income and expense, zero on empty days."""
-    spine = calendar_spine(ledger, as_of)
+    """Exact income, expense and running net on every day of the spine, zero on empty days."""
     daily = _daily_by_period(ledger, as_of)
-    joined = spine.join(daily, ["user_id", "day"], "left")
+    recent = calendar_spine(ledger, as_of).where(F.col("period") != "all").join(daily, ["user_id", "day"], "left")
 
     def pick(kind: str) -> Column:
-        c = F.col("period")
-        return F.coalesce(
-            F.when(c == "all", F.col(f"{kind}_all"))
-            .when(c == "month", F.col(f"{kind}_month"))
-            .otherwise(F.col(f"{kind}_week")),
-            zero(),
-        )
+        c = F.when(F.col("period") == "month", F.col(f"{kind}_month")).otherwise(F.col(f"{kind}_week"))
+        return F.coalesce(c, zero()).alias(kind)
 
-    return joined.select("period", "user_id", "day", pick("income").alias("income"), pick("expense").alias("expense"))
+    recent = recent.select("period", "user_id", "day", pick("income"), pick("expense"))
+    w = Window.partitionBy("period", "user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = F.sum(F.col("income") - F.col("expense")).over(w)
+    return _all_days(daily).unionByName(recent.withColumn("cumulative", running))
 
 
 def daily_gap_fill(ledger: DataFrame, as_of) -> DataFrame:
@@ -174,18 +187,15 @@ def balance_over_time(ledger: DataFrame, as_of) -> DataFrame:
     The running balance starts at zero on the first day, with no opening
     balance, so a week's last value can differ from that week's balance.
     """
-    g = _gap_filled(ledger, as_of).withColumn("net", F.col("income") - F.col("expense"))
-    w = Window.partitionBy("period", "user_id").orderBy("day").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    g = _gap_filled(ledger, as_of)
     return g.select(
         "period",
         "user_id",
         "day",
         report_money(F.col("income")).alias("income"),
         report_money(F.col("expense")).alias("expense"),
-        report_money(F.col("net")).alias("net"),
-        report_money(F.sum("net").over(w)).alias("cumulative"),
+        report_money(F.col("income") - F.col("expense")).alias("net"),
+        report_money(F.col("cumulative")).alias("cumulative"),
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,7 +138,8 @@ def refresh_reports(spark: SparkSession, ledger_df: DataFrame, out: str, as_of=D
     The ledger is reduced to two stored tables, the category cube and the sums
     of every day, from which all reports follow but the dashboard and the
     histories. Reports are written a few at a time, so that the last tasks of
-    one leave no executor idle. Returns (report, rows, path) for what was written.
+    one leave no executor idle. Both tables are kept by user meanwhile, so that no
+    report shuffles them again. Returns (report, rows, path) for what was written.
     """
 
     def write(name: str, df: DataFrame) -> None:
@@ -146,7 +148,9 @@ def refresh_reports(spark: SparkSession, ledger_df: DataFrame, out: str, as_of=D
     with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
         sums = {"category_cube": R.category_cube(ledger_df, as_of), "daily_sums": timeline.daily_sums(ledger_df)}
         list(pool.map(write, sums.keys(), sums.values()))
-        cube, days = (spark.read.parquet(f"{out}/{name}") for name in sums)
+        kept = [spark.read.parquet(f"{out}/{name}").repartition("user_id").persist(StorageLevel.DISK_ONLY) for name in sums]
+        list(pool.map(DataFrame.count, kept))
+        cube, days = kept
         found = {name: build(cube) for name, build in CUBE_REPORTS.items()} | {
             "balance_over_time": timeline.balance_over_time(days, as_of),
             "running_balance": timeline.running_balance(days),
@@ -157,7 +161,11 @@ def refresh_reports(spark: SparkSession, ledger_df: DataFrame, out: str, as_of=D
             "history_income": history.history(ledger_df, 10, "Income").drop("txn_type"),
             "total_strict_week": strict_week_totals(days, as_of),
         }
-        list(pool.map(write, found.keys(), found.values()))
+        try:
+            list(pool.map(write, found.keys(), found.values()))
+        finally:
+            for table in kept:
+                table.unpersist()
     parts = [
         spark.read.schema(df.schema).parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "rows", F.lit(f"{out}/{name}").alias("path")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 from decimal import Decimal
 
@@ -177,3 +178,10 @@ def test_refreshed_reports_equal_those_of_the_ledger(spark):
         stored = spark.read.parquet(written[name].path)
         assert stored.dtypes == df.dtypes, name
         assert written[name].rows == df.count() and bag(stored.collect()) == bag(df.collect()), name
+
+
+def test_idle_days_follow_from_active_ones_without_a_join(spark):
+    rows = [("u", dt.date(2025, 1, day), Decimal(income), Decimal(expense)) for day, income, expense in ((1, 5, 0), (4, 0, 2))]
+    daily = spark.createDataFrame(rows, "user_id string, day date, income_all decimal(28,4), expense_all decimal(28,4)")
+    got = timeline._all_days(daily).orderBy("day").collect()
+    assert [(r.day.day, r.income, r.expense, r.cumulative) for r in got] == [(1, 5, 0, 5), (2, 0, 0, 5), (3, 0, 0, 5), (4, 0, 2, 3)]
